@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postscope.operators import explore
-from postscope.sources.tables import read_table
+from postscope.operators import histogram as _hist
+from postscope.operators import profile as _profile
+from postscope.operators import tokens as _tokens
+from postscope.operators import metrics as _metrics
+from postscope.operators import leaderboard as _board
+from postscope.operators import training_logs as _logs
+from postscope.sources.tables import read_table, table_path
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +55,159 @@ def language_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_label_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.language_label_lengths(_posts(spark, data_dir))
+
+
+# --- text profiling ---------------------------------------------------------------
+
+
+
+def _generated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "generated_texts")
+
+
+def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.text_features(_posts(spark, data_dir))
+
+
+def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.post_tokens(_posts(spark, data_dir))
+
+
+def _post_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.token_counts(_tokens.post_tokens(_posts(spark, data_dir)))
+
+
+def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.token_frequencies(_tokens.post_tokens(_posts(spark, data_dir)))
+
+
+def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.top_tokens(_post_token_counts(spark, data_dir), k=20)
+
+
+def rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.rare_tokens(_post_token_counts(spark, data_dir), k=20)
+
+
+def top_emojis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.top_emojis(_post_token_counts(spark, data_dir), k=20)
+
+
+def format_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens.format_distribution(text_features(spark, data_dir)).select("format", "n")
+
+
+def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.length_histogram(text_features(spark, data_dir), bins=50)
+
+
+def length_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.length_density(text_features(spark, data_dir), points=200, bins=50)
+
+
+def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.word_length_histogram(post_tokens(spark, data_dir), bins=30)
+
+
+def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hist.histogram(_posts(spark, data_dir), "label", bins=30)
+
+
+def profile_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.corpus_profile(_posts(spark, data_dir))
+
+
+def profile_generated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postscope.operators.prepare import normalize_text_column
+
+    gen = normalize_text_column(_generated(spark, data_dir))
+    return _profile.corpus_profile(gen, text_col="text", id_col="gen_id")
+
+
+def profile_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.profile_by_group(_posts(spark, data_dir), "language")
+
+
+def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.overview_report(_posts(spark, data_dir), top_n=20)
+
+
+# --- predictions, reports and training logs ---------------------------------------
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "predictions")
+
+
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "eval_history")
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "train_events")
+
+
+def argmax_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.argmax_labels(_predictions(spark, data_dir))
+
+
+def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.with_prediction(_predictions(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.confusion_matrix(_predicted(spark, data_dir))
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.accuracy(_predicted(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.classification_report(_predicted(spark, data_dir))
+
+
+def micro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.micro_f1(_predicted(spark, data_dir))
+
+
+def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.validation_metrics(_predicted(spark, data_dir))
+
+
+def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.mean_cross_entropy(_predictions(spark, data_dir), w0=1.0, w1=1.0)
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _metrics.evaluation_report(_predictions(spark, data_dir))
+
+
+def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _board.best_models(_report(spark, data_dir), k=12)
+
+
+def worst_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _board.worst_models(_report(spark, data_dir), k=12)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postscope.sources.report import read_report
+
+    return _board.model_leaderboard(read_report(spark, table_path(data_dir, "eval_history")), k=12)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _board.compare_models(_report(spark, data_dir))
+
+
+def compare_models_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _board.compare_models_ci(_report(spark, data_dir))
+
+
+def training_log_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _logs.training_log_curve(_events(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _logs.run_summary(_events(spark, data_dir))

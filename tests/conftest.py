@@ -8,9 +8,14 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
+import datetime as _dt
 
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from postscope.session import build_session
 
 
@@ -63,6 +68,10 @@ def scratch():
 
 
 def _norm(v):
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -70,7 +79,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return _norm(tuple(v))
     if hasattr(v, "tolist"):
