@@ -25,3 +25,50 @@ def normalize_text_column(df: DataFrame, source: str = "Question", target: str =
     if target in df.columns or source not in df.columns:
         return df
     return df.withColumnRenamed(source, target)
+
+
+def clean_corpus(raw: DataFrame) -> DataFrame:
+    """Drop the metadata columns and null the missing-value markers of
+    text and language: (row_id, text, label, language), with any other
+    columns passed through after them."""
+    from pyspark.sql import functions as F
+
+    from postscope.functions.markers import missing_to_null
+
+    df = drop_metadata(raw)
+    rest = [c for c in df.columns if c not in ("row_id", "text", "label", "language")]
+    return df.select(
+        "row_id", missing_to_null("text").alias("text"), F.col("label"), missing_to_null("language").alias("language"),
+        *rest,
+    )
+
+
+def clean_and_write(
+    raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True
+) -> DataFrame:
+    """The cleaning job: validate the columns, write the combined corpus
+    (with or without language) and one corpus per listed language
+    (without language), and return the combined corpus as written."""
+    import os
+
+    from postscope.sources import corpus
+
+    cleaned = clean_corpus(raw)
+    combined = cleaned if keep_language else cleaned.drop("language")
+    corpus.write_table(combined, os.path.join(out_dir, "combined"))
+    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages)
+    return raw.sparkSession.read.parquet(os.path.join(out_dir, "combined"))
+
+
+# --- SQL cross-checks (DuckDB) -----------------------------------------------------
+
+def _clean_sql(table: str, keep_language: bool) -> str:
+    from postscope.functions.markers import sql_marker_list
+
+    m = sql_marker_list()
+    lang = f", CASE WHEN language IN {m} THEN NULL ELSE language END AS language" if keep_language else ""
+    return f"SELECT row_id, CASE WHEN text IN {m} THEN NULL ELSE text END AS text, label{lang} FROM {table}"
+
+
+CLEAN_TRAIN_CORPUS_SQL = _clean_sql("posts", True)
+CLEAN_DEV_CORPUS_SQL = _clean_sql("dev_posts", False)

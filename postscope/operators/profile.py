@@ -198,3 +198,85 @@ FROM {table}
 
 PROFILE_CORPUS_SQL = profile_sql()
 PROFILE_GENERATED_TEXTS_SQL = profile_sql("generated_texts", "gen_id", "Question")
+
+
+def format_by_group(df: DataFrame, group_cols, text_col: str = "text") -> DataFrame:
+    """Per group with at least one valid text, five rows: valid texts of
+    each format class, zeros included."""
+    valid = df.where(is_present(text_col)).select(*group_cols, T.format_class(text_col).alias("__f"))
+    counts = valid.groupBy(*group_cols).agg(
+        *[F.count_if(F.col("__f") == c).alias(f"f{i}") for i, c in enumerate(T.FORMAT_CLASSES)]
+    )
+    entries = ", ".join(f"'{c}', f{i}" for i, c in enumerate(T.FORMAT_CLASSES))
+    return counts.selectExpr(*group_cols, f"stack({len(T.FORMAT_CLASSES)}, {entries}) as (format, n)").select(
+        *group_cols, "format", F.col("n").cast("bigint")
+    )
+
+
+def language_label_groups(df: DataFrame) -> DataFrame:
+    """Rows whose language is present and label not null."""
+    return df.where(is_present("language") & F.col("label").isNotNull())
+
+
+def top_tokens_by_language_label(df: DataFrame, k: int = 20) -> DataFrame:
+    rows = language_label_groups(df)
+    counts = K.token_counts(K.post_tokens(rows, keep=["language", "label"]), group_cols=["language", "label"])
+    return K.top_tokens_by_group(counts, ["language", "label"], k)
+
+
+def format_by_language_label(df: DataFrame) -> DataFrame:
+    return format_by_group(language_label_groups(df), ["language", "label"])
+
+
+def _grouped_sql() -> tuple[str, str, str]:
+    from postscope.functions.markers import sql_marker_list
+
+    m = sql_marker_list()
+    groups = f"SELECT * FROM posts WHERE language IS NOT NULL AND language NOT IN {m} AND label IS NOT NULL"
+    fmt = f"""
+WITH f AS (SELECT p.language, p.label, t.format_class FROM ({K.TEXT_FEATURES_SQL}) t JOIN posts p USING (row_id)
+           WHERE p.language IS NOT NULL AND p.language NOT IN {m} AND p.label IS NOT NULL),
+g AS (SELECT DISTINCT language, label FROM f)
+SELECT g.language, g.label, c.format, count(f.format_class)::BIGINT AS n
+FROM g CROSS JOIN (VALUES ('HTML'), ('Markdown'), ('LaTeX'), ('Emoji'), ('None')) c(format)
+LEFT JOIN f ON f.language = g.language AND f.label = g.label AND f.format_class = c.format
+GROUP BY g.language, g.label, c.format
+"""
+    top = f"""
+WITH r AS ({groups}),
+t AS ({K.tokens_sql('r', keep='language, label')}),
+c AS (SELECT language, label, token, count(*) AS n, min(row_id::HUGEINT * 2147483648 + position) AS k
+      FROM t GROUP BY language, label, token)
+SELECT language, label, rank::INT AS rank, token, n::BIGINT AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY language, label ORDER BY n DESC, k) AS rank FROM c) WHERE rank <= 20
+"""
+    valid = K._valid_sql()
+    from postscope.functions import patterns as P
+
+    prof = f"""
+WITH r AS (SELECT * FROM posts WHERE language IS NOT NULL AND language NOT IN {m}),
+t AS ({K.tokens_sql('r', keep='language')}),
+c AS (SELECT language, token, count(*) AS n, min(row_id::HUGEINT * 2147483648 + position) AS k
+      FROM t GROUP BY language, token),
+top AS (SELECT language, list({{'token': token, 'n': n::BIGINT}} ORDER BY rn) AS top_tokens FROM (
+          SELECT *, row_number() OVER (PARTITION BY language ORDER BY n DESC, k) AS rn FROM c) WHERE rn <= 20
+        GROUP BY language),
+rare AS (SELECT language, list(token ORDER BY rn) AS rare_tokens FROM (
+          SELECT *, row_number() OVER (PARTITION BY language ORDER BY k) AS rn FROM c WHERE n = 1) WHERE rn <= 20
+         GROUP BY language),
+s AS (SELECT language, count(*)::BIGINT AS total_texts,
+             sum(CASE WHEN {valid} THEN length(text) END)::DOUBLE / count(*) AS avg_length,
+             max(CASE WHEN {valid} THEN length(text) END)::INT AS max_length,
+             min(CASE WHEN {valid} THEN length(text) END)::INT AS min_length,
+             count_if({valid} AND regexp_matches(text, '{P.HTML}'))::BIGINT AS html_texts,
+             count_if({valid} AND regexp_matches(text, '{P.MARKDOWN}'))::BIGINT AS markdown_texts,
+             count_if({valid} AND regexp_matches(text, '{P.LATEX_LOOSE}'))::BIGINT AS latex_texts,
+             count_if({valid} AND regexp_matches(text, '{P.has_emoji_pattern()}'))::BIGINT AS emoji_texts
+      FROM r GROUP BY language)
+SELECT s.*, coalesce(top.top_tokens, []) AS top_tokens, coalesce(rare.rare_tokens, []) AS rare_tokens
+FROM s LEFT JOIN top USING (language) LEFT JOIN rare USING (language)
+"""
+    return fmt, top, prof
+
+
+FORMAT_BY_LANGUAGE_LABEL_SQL, TOP_TOKENS_BY_LANGUAGE_LABEL_SQL, PROFILE_BY_LANGUAGE_SQL = _grouped_sql()

@@ -10,7 +10,10 @@ back from storage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postscope.operators import explore
 from postscope.operators import histogram as _hist
@@ -19,6 +22,11 @@ from postscope.operators import tokens as _tokens
 from postscope.operators import metrics as _metrics
 from postscope.operators import leaderboard as _board
 from postscope.operators import training_logs as _logs
+from postscope.operators import prepare as _prepare
+from postscope.operators import sampling as _sampling
+from postscope.plans.workspace import run_folder
+from postscope.sources import corpus as _corpus
+from postscope.sources import csv as _csv
 from postscope.sources.tables import read_table, table_path
 
 
@@ -211,3 +219,80 @@ def training_log_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logs.run_summary(_events(spark, data_dir))
+
+
+# --- grouped profiles -------------------------------------------------------------
+
+
+def top_tokens_by_language_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.top_tokens_by_language_label(_posts(spark, data_dir), k=20)
+
+
+def format_by_language_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profile.format_by_language_label(_posts(spark, data_dir))
+
+
+# --- cleaning, CSV and partitioned corpora ----------------------------------------
+
+LANGUAGES = ("en", "ru", "fr", "de")
+
+
+def read_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export posts as headed quoted CSV, then read it back with the declared schema."""
+    out = os.path.join(run_folder(spark, "read_raw_posts"), "posts_csv")
+    _csv.write_quoted_csv(_posts(spark, data_dir), out)
+    return _csv.read_raw_csv(spark, out)
+
+
+def clean_train_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "clean_train_corpus")
+    return _prepare.clean_and_write(_posts(spark, data_dir), out, LANGUAGES, keep_language=True)
+
+
+def clean_dev_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "clean_dev_corpus")
+    return _prepare.clean_and_write(read_table(spark, data_dir, "dev_posts"), out, LANGUAGES, keep_language=False)
+
+
+def split_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "split_class_files")
+    _corpus.write_by_language_polarity(_sampling.split_class_rows(_posts(spark, data_dir), LANGUAGES), out)
+    back = spark.read.parquet(out)
+    return back.select(
+        F.col("language").cast("string"), F.col("polarity").cast("string"), "idx", "row_id", "text", "label"
+    )
+
+
+# --- splits and samples -----------------------------------------------------------
+
+
+def _english_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sampling.english_split(_posts(spark, data_dir), "en", seed=20, share=0.2)
+
+
+def _english_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    posts = _posts(spark, data_dir).where(F.col("language") == "en")
+    chosen = _english_split(spark, data_dir).where(F.col("split") == split).select("row_id")
+    return posts.join(chosen, "row_id")
+
+
+def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _english_split(spark, data_dir)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sampling.class_weights(_english_rows(spark, data_dir, "train"))
+
+
+def augment_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sampling.augment_train(_english_rows(spark, data_dir, "train"), _generated(spark, data_dir))
+
+
+def class_prefix_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    ru = _posts(spark, data_dir).where(F.col("language") == "ru")
+    return _sampling.class_prefix_sample(ru, quota=10)
+
+
+def class_prefix_samples_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _posts(spark, data_dir).where(F.col("language").isNotNull())
+    return _sampling.class_prefix_sample(rows, quota=10, group_cols=["language"])
