@@ -113,3 +113,21 @@ def has_emoji_pattern() -> str:
 def emoji_token_pattern() -> str:
     """A token whose first code point is an emoji."""
     return "\\A" + emoji_class()
+
+
+@functools.lru_cache(maxsize=1)
+def has_emoji_screened_pattern() -> str:
+    """``has_emoji_pattern`` with a cheap look-ahead screen in front.
+
+    Java tests a large bracket expression range by range at every
+    position; screening each position against a handful of ranges that
+    cover all emoji and regional indicators first skips nearly all text
+    characters at once.  Matches are the same as ``has_emoji_pattern``."""
+    cps = emoji_code_points()
+    low = [c for c in cps if c < 0x2000]
+    high = [c for c in cps if c >= 0x2000] + list(REGIONAL_INDICATORS)
+    screen = "[" + "".join(f"\\x{{{c:x}}}" for c in low) + f"\\x{{{min(high):x}}}-\\x{{{max(high):x}}}]"
+    lo, hi = REGIONAL_INDICATORS
+    flag = f"[\\x{{{lo:x}}}-\\x{{{hi:x}}}]{{2}}"
+    keycap = "[0-9#*]\\x{fe0f}?\\x{20e3}"
+    return f"(?={screen})(?:{emoji_class()}|{flag})|{keycap}"

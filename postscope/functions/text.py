@@ -40,7 +40,7 @@ def has_latex_strict(c) -> Column:
 
 
 def has_emoji(c) -> Column:
-    return _col(c).rlike(P.has_emoji_pattern())
+    return _col(c).rlike(P.has_emoji_screened_pattern())
 
 
 def format_class(c) -> Column:

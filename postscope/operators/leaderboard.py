@@ -73,8 +73,9 @@ def compare_models_ci(
     for kk in reversed(range(12)):
         weight = F.when(u <= F.lit(edges[kk]), F.lit(kk)).otherwise(weight)
     weighted = reps.select("model_name", "b", "v", weight.alias("w"))
+    # A replicate that gives every run of a model weight 0 has no mean and is skipped.
     means = weighted.groupBy("model_name", "b").agg(
-        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("m")
+        F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("m")
     )
     alpha = (1.0 - level) / 2.0
     interval = means.groupBy("model_name").agg(

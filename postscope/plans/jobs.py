@@ -24,6 +24,7 @@ from postscope.operators import leaderboard as _board
 from postscope.operators import training_logs as _logs
 from postscope.operators import prepare as _prepare
 from postscope.operators import sampling as _sampling
+from postscope.operators import sketches as _sketches
 from postscope.plans.workspace import run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
@@ -296,3 +297,21 @@ def class_prefix_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_prefix_samples_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _posts(spark, data_dir).where(F.col("language").isNotNull())
     return _sampling.class_prefix_sample(rows, quota=10, group_cols=["language"])
+
+
+# --- approximate summaries --------------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sketches.approx_vocabulary_size(post_tokens(spark, data_dir))
+
+
+def heavy_hitter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sketches.heavy_hitter_tokens(post_tokens(spark, data_dir), support=0.001)
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postscope.functions.text import text_length
+
+    rows = _tokens.valid_texts(_posts(spark, data_dir)).select("language", text_length("text").alias("length"))
+    return _sketches.approx_length_quantiles(rows)
