@@ -253,3 +253,10 @@ SELECT model_name, correct::DOUBLE / n AS accuracy, correct::DOUBLE / n AS micro
        0::INT AS use_generation
 FROM m
 """
+
+
+def argmax_label_of(vector_col: str) -> Column:
+    """Predicted label from an MLlib score vector (e.g. rawPrediction)."""
+    from pyspark.ml.functions import vector_to_array
+
+    return argmax_label(vector_to_array(F.col(vector_col)))

@@ -25,6 +25,7 @@ from postscope.operators import training_logs as _logs
 from postscope.operators import prepare as _prepare
 from postscope.operators import sampling as _sampling
 from postscope.operators import sketches as _sketches
+from postscope.plans import training as _training
 from postscope.plans.workspace import run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
@@ -315,3 +316,44 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = _tokens.valid_texts(_posts(spark, data_dir)).select("language", text_length("text").alias("length"))
     return _sketches.approx_length_quantiles(rows)
+
+
+# --- model input, training and evaluation -----------------------------------------
+
+
+def encode_fixed_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postscope.operators.encoding import encode_fixed_length as encode
+
+    return encode(_tokens.valid_texts(_posts(spark, data_dir)), max_length=256)
+
+
+def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.train_classifier(spark, data_dir)
+
+
+def train_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.train_weighted_classifier(spark, data_dir)
+
+
+def train_augmented_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.train_augmented_classifier(spark, data_dir)
+
+
+def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.model_sweep(spark, data_dir)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.model_roundtrip(spark, data_dir)
+
+
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.batch_predict(spark, data_dir)
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.evaluate_models(spark, data_dir)
+
+
+def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.training_curve(spark, data_dir)
