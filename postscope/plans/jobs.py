@@ -29,6 +29,7 @@ from postscope.plans import training as _training
 from postscope.plans.workspace import run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
+from postscope.streaming import jobs as _streams
 from postscope.sources.tables import read_table, table_path
 
 
@@ -357,3 +358,36 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training.training_curve(spark, data_dir)
+
+
+# --- streams ----------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = run_folder(spark, job)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def stream_clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_clean_corpus")
+    return _streams.stream_clean_corpus(spark, table_path(data_dir, "posts"), out, ckpt, LANGUAGES)
+
+
+def stream_language_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_language_label_counts")
+    return _streams.stream_language_label_counts(spark, table_path(data_dir, "posts"), out, ckpt)
+
+
+def stream_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_profile_counts")
+    return _streams.stream_profile_counts(spark, table_path(data_dir, "posts"), out, ckpt)
+
+
+def stream_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_training_log")
+    return _streams.stream_training_log(spark, table_path(data_dir, "train_events"), out, ckpt)
+
+
+def stream_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_best_models")
+    return _streams.stream_best_models(spark, table_path(data_dir, "eval_history"), out, ckpt, k=12)
