@@ -31,7 +31,11 @@ def histogram_from_counts(counts: DataFrame, bins: int) -> DataFrame:
     constant column is widened by 0.5 on each side.  Every bin has a row;
     no rows when the table is empty."""
     spark = counts.sparkSession
-    edges = counts.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).select(
+    # Reading the edges through the counts keeps them on the small table:
+    # a plain min/max of the grouping key would be rewritten to a second
+    # pass over the raw values.
+    present = F.col("c") > 0
+    edges = counts.agg(F.min(F.when(present, F.col("x"))).alias("lo0"), F.max(F.when(present, F.col("x"))).alias("hi0")).select(
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     )

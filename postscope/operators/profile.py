@@ -109,17 +109,33 @@ def length_density(features: DataFrame, points: int = 200, bins: int = 50) -> Da
 
 
 def word_length_histogram(tokens: DataFrame, bins: int = 30) -> DataFrame:
-    """Histogram of the lengths of all-letter token occurrences."""
-    words = tokens.where(T.is_word("token")).select(T.text_length("token").alias("length"))
-    return H.histogram(words, "length", bins)
+    """Histogram of the lengths of all-letter token occurrences.  Tokens
+    are counted first, so the letter test runs once per distinct token
+    and each length is weighted by its token's count."""
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return word_length_histogram_from_counts(counts, bins)
+
+
+def word_length_histogram_from_counts(counts: DataFrame, bins: int = 30) -> DataFrame:
+    words = counts.where(T.is_word("token")).select(T.text_length("token").alias("length"), "n")
+    return H.histogram(words, "length", bins, weight_col="n")
 
 
 def overview_report(df: DataFrame, text_col: str = "text", id_col: str = "row_id", top_n: int = 20) -> DataFrame:
     """The overview charts of a corpus as one long table (section, item,
-    label, lo, hi, value).  Token-based sections share one token-count
-    aggregate; word lengths are weighted by those counts."""
-    features = K.text_features(df, id_col, text_col)
-    counts = K.token_counts(K.post_tokens(df, id_col, text_col), id_col)
+    label, lo, hi, value).
+
+    Three sections read the token counts and three the per-text features,
+    each with different columns and filters, so Spark could not share one
+    shuffle between them.  Both tables are therefore checkpointed once
+    (written to the session's checkpoint folder, cutting their lineage),
+    and every section reads the written copy: the corpus is tokenised and
+    pattern-matched exactly once."""
+    from postscope.plans.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    features = K.text_features(df, id_col, text_col).select(id_col, "length", "format_class").checkpoint()
+    counts = K.token_counts(K.post_tokens(df, id_col, text_col), id_col).checkpoint()
     null_s = F.lit(None).cast("string")
     null_d = F.lit(None).cast("double")
 
@@ -138,8 +154,7 @@ def overview_report(df: DataFrame, text_col: str = "text", id_col: str = "row_id
     top = K.top_tokens(counts, top_n)
     fmt = K.format_distribution(features)
     emo = K.top_emojis(counts, top_n)
-    words = counts.where(T.is_word("token")).select(T.text_length("token").alias("length"), "n")
-    wl = H.histogram(words, "length", 30, weight_col="n")
+    wl = word_length_histogram_from_counts(counts, 30)
     parts = [
         tag(hist, "length_histogram", F.col("bin"), null_s, F.col("lo"), F.col("hi"), F.col("n")),
         tag(dens, "length_density", F.col("point"), null_s, F.col("x"), F.col("x"), F.col("scaled")),

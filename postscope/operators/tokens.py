@@ -29,9 +29,12 @@ def valid_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def text_features(df: DataFrame, id_col: str = "row_id", text_col: str = "text") -> DataFrame:
-    """Length, markup flags and format class of every valid text."""
+    """Length, markup flags and format class of every valid text.  The
+    class is read off the flag columns, so each pattern is matched once
+    per text (a CASE WHEN over the patterns themselves would match some
+    of them again)."""
     t = F.col(text_col)
-    return valid_texts(df, text_col).select(
+    flags = valid_texts(df, text_col).select(
         F.col(id_col),
         T.text_length(t).alias("length"),
         T.has_html(t).alias("has_html"),
@@ -39,7 +42,14 @@ def text_features(df: DataFrame, id_col: str = "row_id", text_col: str = "text")
         T.has_latex_loose(t).alias("has_latex_loose"),
         T.has_latex_strict(t).alias("has_latex_strict"),
         T.has_emoji(t).alias("has_emoji"),
-        T.format_class(t).alias("format_class"),
+    )
+    return flags.withColumn(
+        "format_class",
+        F.when(F.col("has_html"), F.lit("HTML"))
+        .when(F.col("has_markdown"), F.lit("Markdown"))
+        .when(F.col("has_latex_strict"), F.lit("LaTeX"))
+        .when(F.col("has_emoji"), F.lit("Emoji"))
+        .otherwise(F.lit("None")),
     )
 
 
