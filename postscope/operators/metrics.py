@@ -119,9 +119,10 @@ def classification_report(predicted: DataFrame, group_col: str = "checkpoint") -
 
 
 def validation_metrics(predicted: DataFrame, group_col: str = "checkpoint") -> DataFrame:
-    """The training-time metric set.  As in the training loop it mirrors,
-    predictions are passed as the truth, so precision is TP over rows
-    labelled 1 and recall TP over rows predicted 1."""
+    """The metric set logged during training.  It passes predictions as
+    the truth, so its precision is TP over rows labelled 1 and its recall
+    TP over rows predicted 1 (the reverse of ``classification_report``);
+    both are kept so logged curves stay comparable with earlier runs."""
     m = _class_metrics(confusion_counts(predicted, [group_col]))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     k = F.col("has0").cast("int") + F.col("has1").cast("int")
