@@ -27,6 +27,13 @@ def normalize_text_column(df: DataFrame, source: str = "Question", target: str =
     return df.withColumnRenamed(source, target)
 
 
+def extract_language(df: DataFrame, language: str, language_col: str = "language") -> DataFrame:
+    """The rows of one language (compared exactly), without the language column."""
+    from pyspark.sql import functions as F
+
+    return df.where(F.col(language_col) == language).drop(language_col)
+
+
 def clean_corpus(raw: DataFrame) -> DataFrame:
     """Drop the metadata columns and null the missing-value markers of
     text and language: (row_id, text, label, language), with any other
@@ -44,20 +51,29 @@ def clean_corpus(raw: DataFrame) -> DataFrame:
 
 
 def clean_and_write(
-    raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True
+    raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The cleaning job: validate the columns, write the combined corpus
     (with or without language) and one corpus per listed language
-    (without language), and return the combined corpus as written."""
+    (without language), as Parquet or headed quoted CSV, and return the
+    combined corpus as written."""
     import os
 
     from postscope.sources import corpus
 
     cleaned = clean_corpus(raw)
     combined = cleaned if keep_language else cleaned.drop("language")
-    corpus.write_table(combined, os.path.join(out_dir, "combined"))
-    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages)
-    return raw.sparkSession.read.parquet(os.path.join(out_dir, "combined"))
+    combined_path = os.path.join(out_dir, "combined")
+    corpus.write_table(combined, combined_path, fmt)
+    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages, fmt=fmt)
+    spark = raw.sparkSession
+    if fmt == "csv":
+        from postscope.sources.csv import read_raw_csv
+
+        schema = "row_id bigint, text string, label int" + (", language string" if keep_language else "")
+        return read_raw_csv(spark, combined_path, schema)
+    return spark.read.parquet(combined_path)
 
 
 # --- SQL cross-checks (DuckDB) -----------------------------------------------------

@@ -295,3 +295,20 @@ FROM s LEFT JOIN top USING (language) LEFT JOIN rare USING (language)
 
 
 FORMAT_BY_LANGUAGE_LABEL_SQL, TOP_TOKENS_BY_LANGUAGE_LABEL_SQL, PROFILE_BY_LANGUAGE_SQL = _grouped_sql()
+
+
+def _overview_sql() -> str:
+    null_d = "NULL::DOUBLE"
+    parts = [
+        f"SELECT 'length_histogram' AS section, bin AS item, NULL::VARCHAR AS label, lo, hi, n::DOUBLE AS value FROM ({LENGTH_HISTOGRAM_SQL})",
+        f"SELECT 'length_density', point, NULL, x, x, scaled FROM ({LENGTH_DENSITY_SQL})",
+        f"SELECT 'top_tokens', rank, token, {null_d}, {null_d}, n::DOUBLE FROM ({K.TOP_TOKENS_SQL})",
+        "SELECT 'format_distribution', CASE format WHEN 'HTML' THEN 0 WHEN 'Markdown' THEN 1 WHEN 'LaTeX' THEN 2 "
+        f"WHEN 'Emoji' THEN 3 ELSE 4 END, format, {null_d}, {null_d}, n::DOUBLE FROM ({K.FORMAT_DISTRIBUTION_SQL})",
+        f"SELECT 'top_emojis', rank, emoji, {null_d}, {null_d}, n::DOUBLE FROM ({K.TOP_EMOJIS_SQL})",
+        f"SELECT 'word_length_histogram', bin, NULL, lo, hi, n::DOUBLE FROM ({WORD_LENGTH_HISTOGRAM_SQL})",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+OVERVIEW_REPORT_SQL = _overview_sql()

@@ -99,11 +99,13 @@ def augment_train(train_rows: DataFrame, generated: DataFrame, id_col: str = "ro
 
 
 def class_prefix_sample(
-    df: DataFrame, quota: int = 10, group_cols=(), id_col: str = "row_id", label_col: str = "label"
+    df: DataFrame, quota: int = 10, group_cols=(), id_col: str = "row_id", label_col: str = "label",
+    cap: bool = False,
 ) -> DataFrame:
     """Per group (e.g. language), the shortest prefix in id order holding
     at least ``quota`` positive (label 1) and ``quota`` negative (any other
-    label) rows; all of the group's rows if a class falls short."""
+    label) rows; all of the group's rows if a class falls short.  With
+    ``cap`` only the first ``quota`` rows of each class are kept."""
     group_cols = list(group_cols)
     klass = F.when(F.col(label_col) == 1, F.lit("positive")).otherwise(F.lit("negative"))
     rows = df.withColumn("class", klass)
@@ -120,6 +122,8 @@ def class_prefix_sample(
     else:
         joined = rows.withColumn("__cut", cut.select("__cut").scalar())
     kept = joined.where(F.col("__cut").isNull() | (F.col(id_col) <= F.col("__cut")))
+    if cap:
+        kept = kept.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= quota)
     return kept.select(*group_cols, id_col, "text", label_col, "class")
 
 

@@ -66,3 +66,13 @@ def test_csv_keeps_quotes_blanks_and_line_breaks(spark, scratch):
     assert got[1] == (1, 'say "hi", friend', " padded ", "a\nb\r\nc\rd e", 0)
     assert got[2] == (2, "trailing\\", None, None, 1)
     assert got[3] == (3, None, "   ", None, None)
+
+
+def test_csv_corpus_output_round_trips(spark, sf_small, scratch):
+    posts = spark.read.parquet(os.path.join(sf_small, "posts.parquet"))
+    out = os.path.join(scratch, "clean_csv")
+    got = prepare.clean_and_write(posts, out, ("en", "ru"), keep_language=True, fmt="csv")
+    want = prepare.clean_corpus(posts).select("row_id", "text", "label", "language")
+    assert rows_of_spark(got) == rows_of_spark(want)
+    en = csv_source.read_raw_csv(spark, os.path.join(out, "by_language", "language=en"), "row_id bigint, text string, label int")
+    assert rows_of_spark(en) == rows_of_spark(prepare.extract_language(want, "en"))

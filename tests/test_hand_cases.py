@@ -155,6 +155,8 @@ def test_class_prefix_sample(spark):
     assert got == [1, 2, 3, 4, 5, 6]
     short = sorted(r.row_id for r in sampling.class_prefix_sample(df, quota=4).collect())
     assert short == list(range(1, 9))
+    capped = sorted(r.row_id for r in sampling.class_prefix_sample(df, quota=2, cap=True).collect())
+    assert capped == [1, 2, 4, 6]
 
 
 def test_split_sizes_and_repeatability(spark):

@@ -21,6 +21,7 @@ CASES = [
     (jobs.word_length_histogram, profile.WORD_LENGTH_HISTOGRAM_SQL),
     (jobs.label_histogram, profile.LABEL_HISTOGRAM_SQL),
     (jobs.profile_corpus, profile.PROFILE_CORPUS_SQL),
+    (jobs.overview_report, profile.OVERVIEW_REPORT_SQL),
     (jobs.profile_generated_texts, profile.PROFILE_GENERATED_TEXTS_SQL),
 ]
 
