@@ -6,9 +6,12 @@ aggregation keyed by token, so a very common token is combined inside
 each task before the shuffle and never lands whole on one reducer.
 
 The first occurrence of a token is the smallest (row id, position)
-pair.  The pair is packed into one decimal number, ``row_id * 2^31 +
-position``, so that ``min`` stays a hash aggregate instead of the sort
-aggregate a struct would force.
+pair.  The pair is packed into one BIGINT, ``row_id * 2^24 + position``,
+so that ``min`` stays a fast fixed-width hash aggregate (a struct would
+force a sort aggregate, and a wide decimal is about twice as slow).  The
+packing is exact for row ids of magnitude below 2^39 (5.5e11 rows) and
+texts of fewer than 2^24 tokens; outside those bounds the job fails
+(ANSI overflow, or an explicit error) rather than misorder.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from postscope.functions import text as T
 from postscope.functions.markers import is_present
 
-POSITION_SPAN = 2**31
-FIRST_KEY_TYPE = "decimal(30,0)"
+POSITION_BITS = 24
+POSITION_SPAN = 2**POSITION_BITS
 
 
 def valid_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -64,14 +67,18 @@ def post_tokens(df: DataFrame, id_col: str = "row_id", text_col: str = "text", k
 
 
 def first_key(id_col: str = "row_id", position_col: str = "position") -> Column:
-    """(row id, position) packed into one order-preserving number."""
-    return F.col(id_col).cast(FIRST_KEY_TYPE) * F.lit(POSITION_SPAN) + F.col(position_col)
+    """(row id, position) packed into one order-preserving BIGINT."""
+    pos = F.col(position_col)
+    checked = F.when(pos < F.lit(POSITION_SPAN), pos).otherwise(
+        F.raise_error(F.lit(f"a text has more than {POSITION_SPAN} tokens"))
+    )
+    return F.col(id_col).cast("bigint") * F.lit(POSITION_SPAN).cast("bigint") + checked
 
 
 def _unpack(key: Column):
-    row = F.floor(key / F.lit(POSITION_SPAN))
+    row = F.floor(key / F.lit(POSITION_SPAN)).cast("bigint")
     pos = key - row * F.lit(POSITION_SPAN)
-    return row.cast("bigint"), pos.cast("int")
+    return row, pos.cast("int")
 
 
 def token_counts(tokens: DataFrame, id_col: str = "row_id", group_cols=()) -> DataFrame:
