@@ -1,17 +1,19 @@
 """Text classifiers with Spark MLlib: fit, save, reload, score, sweep.
 
 A model is a ``PipelineModel``: a regex tokenizer (the corpus token rule,
-lower-cased), a binary bag of words over terms seen in at least three
-posts, a chi-square selection of the terms most associated with the
-label, and a two-class classifier.  Saving the pipeline saves its text
-preprocessing with it, so a reloaded model scores raw text exactly as the
-fitted one did.
-
-Fitting is distributed: the vocabulary and the chi-square statistics are
-aggregations over the partitions (only the bounded vocabulary reaches
-the driver), and the classifiers' optimisers combine per-partition
-gradient or count sums, so the driver only updates coefficients.
-Scoring is a narrow transformation and scales with the data.
+lower-cased), a binary bag of words over the terms most associated with
+the label, and a two-class classifier.  Saving the pipeline saves its
+text preprocessing with it, so a reloaded model scores raw text exactly
+as the fitted one did.
+
+Terms are chosen in one aggregation: per distinct term of each training
+post, the number of posts and of positive posts that contain it, among
+terms in at least three posts.  Those counts give each term's chi-square
+statistic against the label, and only the top-k terms (k is small) reach
+the driver, where they become the bag-of-words vocabulary.  The
+classifiers' optimisers combine per-partition gradient or count sums, so
+the driver only updates coefficients.  Scoring is a narrow
+transformation and scales with the data.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, UnivariateFeatureSelector
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,7 @@ from pyspark.sql import functions as F
 from postscope.functions.logits import argmax_label
 from postscope.functions.patterns import TOKEN
 
-VOCABULARY_SIZE = 1 << 18
-MIN_DOC_FREQ = 3.0
+MIN_DOC_FREQ = 3
 
 # Named configurations for sweeps: name -> (classifier kind, selected terms, classifier parameters).
 CONFIGS = {
@@ -51,23 +52,36 @@ def run_name(config: str) -> str:
     return config.replace("/", "-") + "_results"
 
 
+def select_terms(rows: DataFrame, top_terms: int, min_doc_freq: int = MIN_DOC_FREQ) -> list[str]:
+    """The ``top_terms`` lower-cased terms with the largest chi-square
+    statistic of (term present, label is 1) over the posts, among terms in
+    at least ``min_doc_freq`` posts; ties go to the smaller term."""
+    docs = rows.select(
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0))).alias("term"),
+        (F.col("label") == 1).alias("pos"),
+    )
+    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1"))
+    n = totals.select("n").scalar().cast("double")
+    n1 = totals.select("n1").scalar().cast("double")
+    per_term = docs.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.count_if("pos").alias("a"))
+    a = F.col("a").cast("double")
+    b = F.col("df") - a
+    c = n1 - a
+    d = n - n1 - b
+    chi2 = F.try_divide(n * F.pow(a * d - b * c, 2), (a + b) * (c + d) * (a + c) * (b + d))
+    scored = per_term.where(F.col("df") >= min_doc_freq).select("term", F.coalesce(chi2, F.lit(0.0)).alias("chi2"))
+    top = scored.orderBy(F.desc("chi2"), F.asc("term")).limit(top_terms).collect()
+    return [r.term for r in top]
+
+
 def build_pipeline(
-    kind: str = "logistic_regression", top_terms: int = 20, weight_col: str | None = None, **params
+    kind: str, vocabulary: list[str], weight_col: str | None = None, **params
 ) -> Pipeline:
-    """Tokenize -> binary bag of words -> chi-square term selection ->
-    classifier; the classifier reads ``label`` and writes two class
-    scores to ``__raw``."""
+    """Tokenize -> binary bag of words over ``vocabulary`` -> classifier;
+    the classifier reads ``label`` and writes two class scores to ``__raw``."""
     stages = [
         RegexTokenizer(inputCol="text", outputCol="__tokens", pattern=TOKEN, gaps=False, toLowercase=True),
-        CountVectorizer(
-            inputCol="__tokens", outputCol="__bag", vocabSize=VOCABULARY_SIZE, minDF=MIN_DOC_FREQ, binary=True
-        ),
-        UnivariateFeatureSelector(
-            featuresCol="__bag", outputCol="__features", labelCol="label", selectionMode="numTopFeatures"
-        )
-        .setFeatureType("categorical")
-        .setLabelType("categorical")
-        .setSelectionThreshold(top_terms),
+        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="__tokens", outputCol="__features", binary=True),
     ]
     common = {"featuresCol": "__features", "labelCol": "label"}
     if kind == "logistic_regression":
@@ -92,9 +106,10 @@ def build_pipeline(
 def fit(
     train_rows: DataFrame, kind: str = "logistic_regression", top_terms: int = 20, weight_col: str | None = None, **params
 ) -> PipelineModel:
-    """Fit a pipeline on rows with ``text`` and an integer ``label``."""
+    """Choose the terms, then fit a pipeline on rows with ``text`` and an integer ``label``."""
     rows = train_rows.withColumn("label", F.col("label").cast("double"))
-    return build_pipeline(kind, top_terms, weight_col, **params).fit(rows)
+    vocabulary = select_terms(rows, top_terms)
+    return build_pipeline(kind, vocabulary, weight_col, **params).fit(rows)
 
 
 def fit_config(train_rows: DataFrame, config: str, weight_col: str | None = None) -> PipelineModel:

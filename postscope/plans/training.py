@@ -26,7 +26,13 @@ SHARE = 0.2
 
 
 class Split:
-    """The English rows of a run with their split written to storage."""
+    """The English rows of a run with their split written to storage.
+
+    The split assignment and the trainable training and validation rows
+    are written once to the run folder and read back, so the several
+    passes of fitting (vocabulary, term selection, optimizer) and the
+    scoring read plain files instead of repeating the join with the
+    split."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work: str):
         self.spark = spark
@@ -39,8 +45,13 @@ class Split:
         joined = self.rows.join(self.assignment, "row_id")
         self.train_all = joined.where(F.col("split") == "train").drop("split")
         self.validation_all = joined.where(F.col("split") == "validation").drop("split")
-        self.train = S.trainable(self.train_all)
-        self.validation = S.trainable(self.validation_all)
+        self.train = self._written(S.trainable(self.train_all), "train_rows")
+        self.validation = self._written(S.trainable(self.validation_all), "validation_rows")
+
+    def _written(self, rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.work, name)
+        rows.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @property
     def models_dir(self) -> str:
@@ -182,10 +193,9 @@ def training_curve(spark: SparkSession, data_dir: str, iterations=(1, 2, 4, 8, 1
 
     split = _split(spark, data_dir, "training_curve")
     kind, top_terms, params = M.CONFIGS[M.DEFAULT_CONFIG]
-    full = M.build_pipeline(kind, top_terms, **params)
-    features = Pipeline(stages=full.getStages()[:-1]).fit(
-        split.train.withColumn("label", F.col("label").cast("double"))
-    )
+    labelled = split.train.withColumn("label", F.col("label").cast("double"))
+    full = M.build_pipeline(kind, M.select_terms(labelled, top_terms), **params)
+    features = Pipeline(stages=full.getStages()[:-1]).fit(labelled)
     train_path = os.path.join(split.work, "features", "train")
     val_path = os.path.join(split.work, "features", "validation")
     features.transform(split.train.withColumn("label", F.col("label").cast("double"))).select(
