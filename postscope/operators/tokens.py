@@ -66,13 +66,20 @@ def post_tokens(df: DataFrame, id_col: str = "row_id", text_col: str = "text", k
     )
 
 
+ROW_ID_LIMIT = 2**39
+
+
 def first_key(id_col: str = "row_id", position_col: str = "position") -> Column:
     """(row id, position) packed into one order-preserving BIGINT."""
     pos = F.col(position_col)
-    checked = F.when(pos < F.lit(POSITION_SPAN), pos).otherwise(
-        F.raise_error(F.lit(f"a text has more than {POSITION_SPAN} tokens"))
+    row = F.col(id_col).cast("bigint")
+    pos_ok = F.when(pos < F.lit(POSITION_SPAN), pos).otherwise(
+        F.raise_error(F.lit(f"a text has {POSITION_SPAN} or more tokens"))
+    )
+    row_ok = F.when(F.abs(row) < F.lit(ROW_ID_LIMIT), row).otherwise(
+        F.raise_error(F.lit(f"row ids must be below {ROW_ID_LIMIT} in magnitude"))
     )
-    return F.col(id_col).cast("bigint") * F.lit(POSITION_SPAN).cast("bigint") + checked
+    return row_ok * F.lit(POSITION_SPAN).cast("bigint") + pos_ok
 
 
 def _unpack(key: Column):
