@@ -69,3 +69,15 @@ def is_emoji_token(c) -> Column:
 def is_word(c) -> Column:
     """True for a token made of letters only."""
     return _col(c).rlike(P.ALPHA)
+
+
+def emoji_tokens(tokens) -> Column:
+    """The tokens of an array that start with an emoji, in order."""
+    from postscope.functions import patterns as P
+
+    return F.filter(_col(tokens), lambda t: t.rlike(P.emoji_token_pattern()))
+
+
+def word_lengths(tokens) -> Column:
+    """Code-point lengths of the all-letter tokens of an array, in order."""
+    return F.transform(F.filter(_col(tokens), lambda t: t.rlike(P.ALPHA)), lambda t: F.length(t))

@@ -48,6 +48,19 @@ def _stat_columns():
     ]
 
 
+def length_stats(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Row count and mean, max and min length; the mean divides the valid
+    texts' summed length by all rows, missing ones included."""
+    return df.agg(*_stat_aggs(text_col)).select(*_stat_columns()[:4])
+
+
+def format_counts(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Valid texts matching each markup rule (the counts overlap)."""
+    return df.agg(*_stat_aggs(text_col)[4:]).select(
+        *[F.col(c).cast("bigint") for c in ("html_texts", "markdown_texts", "latex_texts", "emoji_texts")]
+    )
+
+
 def _pairs(ranked: DataFrame, group_cols=()) -> DataFrame:
     """Ranked (token, n) rows folded into an ordered array per group."""
     return ranked.groupBy(*group_cols).agg(

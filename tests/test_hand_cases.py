@@ -190,3 +190,21 @@ def test_leaderboard_small(spark):
     ci = {r.model_name: r for r in leaderboard.compare_models_ci(df, replicates=200).collect()}
     assert ci["b"].ci_low == pytest.approx(0.7) and ci["b"].ci_high == pytest.approx(0.7)
     assert 0.3 <= ci["a"].ci_low <= 0.4 <= ci["a"].ci_high <= 0.5
+
+
+def test_length_stats_and_format_counts(texts):
+    st = profile.length_stats(texts).collect()[0]
+    assert (st.total_texts, st.max_length, st.min_length) == (11, 22, 2)
+    assert st.avg_length == pytest.approx(106 / 11)
+    fc = profile.format_counts(texts).collect()[0]
+    assert tuple(fc) == (1, 3, 3, 2)
+
+
+def test_array_helpers(spark):
+    from postscope.functions import text as T
+
+    # Made-up token arrays for the test.
+    df = spark.createDataFrame([(["😀", "ok", "x²", "a_b", "Голова", "❤", "1"],)], "toks array<string>")
+    r = df.select(T.emoji_tokens("toks").alias("e"), T.word_lengths("toks").alias("w")).collect()[0]
+    assert list(r.e) == ["😀", "❤"]
+    assert list(r.w) == [2, 6]
