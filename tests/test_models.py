@@ -93,3 +93,41 @@ def test_encode_fixed_length_shapes(spark, data_root):
     for r in out:
         assert len(r.input_ids) == 256 and len(r.attention_mask) == 256
         assert set(r.attention_mask) <= {0, 1}
+
+
+def _report(df):
+    return E.report_rows(df.withColumn("model_name", F.lit("m"))).collect()[0]
+
+
+def _majority_share(df):
+    counts = {r.label: r["count"] for r in df.groupBy("label").count().collect()}
+    return max(counts.values()) / sum(counts.values()), counts
+
+
+def test_held_out_quality_on_largest_scale(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    plain = jobs.train_classifier(spark, data_dir).cache()
+    share, counts = _majority_share(plain)
+    assert min(counts.values()) >= 30
+    assert _report(plain).accuracy >= share
+    weighted = _report(jobs.train_weighted_classifier(spark, data_dir))
+    assert weighted.label_1_recall >= 0.5 and weighted.accuracy >= 0.6
+    augmented = jobs.train_augmented_classifier(spark, data_dir)
+    assert _report(augmented).label_1_f1 >= 0.5
+
+
+def test_encoder_matches_the_tokenizer_called_directly(spark, data_root):
+    from tokenizers import Tokenizer
+
+    from postscope.operators.encoding import default_vocabulary
+
+    rows = {r.row_id: r for r in jobs.encode_fixed_length(spark, os.path.join(data_root, "sf0.001")).collect()}
+    posts = spark.read.parquet(os.path.join(data_root, "sf0.001", "posts.parquet")).where("text IS NOT NULL").limit(15).collect()
+    tok = Tokenizer.from_file(default_vocabulary())
+    for p in posts:
+        if p.row_id not in rows:
+            continue
+        ids = tok.encode(p.text).ids[:256]
+        got = rows[p.row_id]
+        assert list(got.input_ids[: len(ids)]) == ids
+        assert sum(got.attention_mask) == len(ids)
