@@ -23,20 +23,29 @@ def text_length(c) -> Column:
     return F.length(_col(c))
 
 
+# Each markup pattern needs a particular character to match; a substring
+# test for it is a fast byte search, and AND evaluates the regular
+# expression only for the few texts that pass.  Results are unchanged.
+
+
 def has_html(c) -> Column:
-    return _col(c).rlike(P.HTML)
+    c = _col(c)
+    return c.contains("<") & c.rlike(P.HTML)
 
 
 def has_markdown(c) -> Column:
-    return _col(c).rlike(P.MARKDOWN)
+    c = _col(c)
+    return (c.contains("*") | c.contains("`")) & c.rlike(P.MARKDOWN)
 
 
 def has_latex_loose(c) -> Column:
-    return _col(c).rlike(P.LATEX_LOOSE)
+    c = _col(c)
+    return (c.contains("\\") | c.contains("$")) & c.rlike(P.LATEX_LOOSE)
 
 
 def has_latex_strict(c) -> Column:
-    return _col(c).rlike(P.LATEX_STRICT)
+    c = _col(c)
+    return (c.contains("\\") | c.contains("$")) & c.rlike(P.LATEX_STRICT)
 
 
 def has_emoji(c) -> Column:
