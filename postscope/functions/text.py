@@ -49,7 +49,10 @@ def has_latex_strict(c) -> Column:
 
 
 def has_emoji(c) -> Column:
-    return _col(c).rlike(P.has_emoji_screened_pattern())
+    """Every emoji, flag and keycap involves a non-ASCII code point, so a
+    text whose UTF-8 byte length equals its length cannot match."""
+    c = _col(c)
+    return (F.octet_length(c) > F.length(c)) & c.rlike(P.has_emoji_screened_pattern())
 
 
 def format_class(c) -> Column:
