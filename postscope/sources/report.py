@@ -7,11 +7,11 @@ use and, with Parquet, commits each append atomically as new files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.sources.storage import path_exists
+
 REPORT_SCHEMA = (
     "model_name string, accuracy double, micro_f1 double, label_0_precision double, label_0_recall double, "
     "label_0_f1 double, label_1_precision double, label_1_recall double, label_1_f1 double, use_generation int"
@@ -19,16 +19,9 @@ REPORT_SCHEMA = (
 REPORT_COLUMNS = tuple(part.split()[0] for part in REPORT_SCHEMA.split(", "))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read the report at ``path``; fail if it does not exist."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"evaluation report not found: {path}")
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
@@ -38,7 +31,3 @@ def append_report(rows: DataFrame, path: str) -> None:
     rows.select(*[F.col(c).cast(t) for c, t in (p.split() for p in REPORT_SCHEMA.split(", "))]).write.mode(
         "append"
     ).parquet(path)
-
-
-def report_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.fspath(path))

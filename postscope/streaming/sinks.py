@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from postscope.sources.storage import path_exists as has_output
+
 
 def append_with_batch_id(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends each batch under its id."""
@@ -46,10 +48,3 @@ def latest_per_key(spark: SparkSession, path: str, keys, schema: str | None = No
     updates = reader.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
-
-
-def has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
