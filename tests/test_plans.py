@@ -1,7 +1,6 @@
 """Physical plans: built-in expressions only, filters and columns pushed
 into the Parquet scan, and aggregations that combine before shuffling."""
 
-import os
 
 import pytest
 
