@@ -5,9 +5,10 @@ language or class to one task:
 
 * The training/validation split orders rows by an md5 hash of
   (seed, row id) and takes the first ``ceil(share * n)`` as validation.
-  Rows are counted per 16-bit hash prefix; the running counts of those
-  65,536 buckets locate the single bucket that holds the cut, and only
-  that bucket's rows are ranked.
+  Rows are counted per 20-bit hash prefix; the running counts of those
+  buckets locate the single bucket that holds the cut, only that bucket's
+  rows are ranked, and the resulting threshold turns the split into a
+  column of every row with no join.
 * Dense numbering within a (language, class) counts rows per row-id
   range, turns the counts into offsets with a window over that small
   table, and numbers rows only within their range.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from postscope.functions.markers import is_present, missing_to_null
 
-PREFIX_HEX = 4  # 16-bit hash prefix: 65,536 buckets
+PREFIX_HEX = 5  # 20-bit hash prefix: 1,048,576 buckets
 
 
 def split_hash(seed: int, id_col: str = "row_id") -> Column:
@@ -30,34 +31,43 @@ def split_hash(seed: int, id_col: str = "row_id") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def train_validation_split(
-    df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id"
+def with_split_column(
+    df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id", split_col: str = "split"
 ) -> DataFrame:
-    """Assign every row to 'validation' or 'train'; exactly
-    ``ceil(share * n)`` rows are validation.  A row's place in the order
-    depends only on its id and the seed."""
-    rows = df.select(F.col(id_col), split_hash(seed, id_col).alias("__h")).withColumn(
-        "__b", F.substring("__h", 1, PREFIX_HEX)
-    )
-    buckets = rows.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
+    """Add ``split`` ('validation' or 'train') to every row, without a join.
+
+    Rows are ordered by (md5 of 'seed:row_id', row_id) and the first
+    ``ceil(share * n)`` are validation, so a row is validation exactly when
+    its (hash, id) pair is at most the cut-th smallest pair.  That threshold
+    is found from the row counts per 20-bit hash prefix (a small table whose
+    running sums locate the bucket holding the cut) and a rank within that
+    one bucket; both are scalar subqueries, so the rows themselves are only
+    mapped, never shuffled."""
+    h = split_hash(seed, id_col)
+    keyed = df.select(F.col(id_col), h.alias("__h")).withColumn("__b", F.substring("__h", 1, PREFIX_HEX))
+    buckets = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
     running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("__b", "__c", F.coalesce(F.sum("__c").over(running), F.lit(0)).alias("__before"))
     total = buckets.agg(F.sum("__c").alias("n")).select("n").scalar()
     cut = F.ceil(F.lit(float(share)) * total)
-    placed = rows.join(buckets, "__b")
-    inside = F.col("__before") + F.col("__c") <= cut
-    outside = F.col("__before") >= cut
-    easy = placed.where(inside | outside).select(
-        id_col, F.when(inside, F.lit("validation")).otherwise(F.lit("train")).alias("split")
+    edge = buckets.where((F.col("__before") < cut) & (F.col("__before") + F.col("__c") >= cut))
+    edge_bucket = edge.select("__b").scalar()
+    needed = edge.select(cut - F.col("__before")).scalar()
+    ranked = keyed.where(F.col("__b") == edge_bucket).withColumn(
+        "__rn", F.row_number().over(Window.orderBy("__h", id_col))
     )
-    w = Window.partitionBy("__b").orderBy("__h", id_col)
-    edge = placed.where(~inside & ~outside).select(
-        id_col,
-        F.when(F.col("__before") + F.row_number().over(w) <= cut, F.lit("validation"))
-        .otherwise(F.lit("train"))
-        .alias("split"),
-    )
-    return easy.unionByName(edge)
+    threshold = ranked.where(F.col("__rn") == needed).select(F.struct("__h", id_col)).scalar()
+    inside = F.struct(h.alias("__h"), F.col(id_col)) <= threshold
+    return df.withColumn(split_col, F.when(inside, F.lit("validation")).otherwise(F.lit("train")))
+
+
+def train_validation_split(
+    df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id"
+) -> DataFrame:
+    """Assign every row to 'validation' or 'train'; exactly
+    ``ceil(share * n)`` rows are validation.  A row's place in the order
+    depends only on its id and the seed."""
+    return with_split_column(df.select(id_col), seed, share, id_col).select(id_col, "split")
 
 
 def english_split(posts: DataFrame, language: str = "en", seed: int = 20, share: float = 0.2) -> DataFrame:

@@ -273,9 +273,9 @@ def _english_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _english_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    posts = _posts(spark, data_dir).where(F.col("language") == "en")
-    chosen = _english_split(spark, data_dir).where(F.col("split") == split).select("row_id")
-    return posts.join(chosen, "row_id")
+    posts = _posts(spark, data_dir).where(F.col("language") == "en").select("row_id", "text", "label")
+    tagged = _sampling.with_split_column(posts, seed=20, share=0.2, split_col="__split")
+    return tagged.where(F.col("__split") == split).drop("__split")
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Training, scoring and evaluation jobs over the English training export.
 
-Each job writes its split, models and reports to a fresh run folder below
-``spark.checkpoint.dir``.  The split assignment is written once per run
-and read back, so every model of a run sees the same rows and later
-stages do not recompute the split's lineage.
+Each job writes its models and reports to a fresh run folder below
+``spark.checkpoint.dir``.  The split is a deterministic column of each
+row (see ``sampling.with_split_column``), so every model of a run, and
+every later evaluation, sees the same training and validation rows.
 """
 
 from __future__ import annotations
@@ -26,32 +26,22 @@ SHARE = 0.2
 
 
 class Split:
-    """The English rows of a run with their split written to storage.
+    """The English rows of a run, split into training and validation.
 
-    The split assignment and the trainable training and validation rows
-    are written once to the run folder and read back, so the several
-    passes of fitting (vocabulary, term selection, optimizer) and the
-    scoring read plain files instead of repeating the join with the
-    split."""
+    The split is a column computed row by row from two small scalar
+    results, so selecting training or validation rows is a filter on the
+    scan, not a join."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work: str):
         self.spark = spark
         self.work = work
         posts = read_table(spark, data_dir, "posts").where(F.col("language") == LANGUAGE)
         self.rows = posts.select("row_id", "text", "label")
-        path = os.path.join(work, "split")
-        S.train_validation_split(self.rows, SEED, SHARE).write.parquet(path)
-        self.assignment = spark.read.parquet(path)
-        joined = self.rows.join(self.assignment, "row_id")
-        self.train_all = joined.where(F.col("split") == "train").drop("split")
-        self.validation_all = joined.where(F.col("split") == "validation").drop("split")
-        self.train = self._written(S.trainable(self.train_all), "train_rows")
-        self.validation = self._written(S.trainable(self.validation_all), "validation_rows")
-
-    def _written(self, rows: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(self.work, name)
-        rows.write.parquet(path)
-        return self.spark.read.parquet(path)
+        tagged = S.with_split_column(self.rows, SEED, SHARE)
+        self.train_all = tagged.where(F.col("split") == "train").drop("split")
+        self.validation_all = tagged.where(F.col("split") == "validation").drop("split")
+        self.train = S.trainable(self.train_all)
+        self.validation = S.trainable(self.validation_all)
 
     @property
     def models_dir(self) -> str:
