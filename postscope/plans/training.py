@@ -147,18 +147,21 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model under its run name, reload it, and score the
-    validation rows with both."""
+    validation rows with both.  The reloaded model is applied to the
+    output of the fitted one, so each row carries both scores from one
+    narrow pass, with no join."""
     split = _split(spark, data_dir, "model_roundtrip")
     name = M.run_name(M.DEFAULT_CONFIG)
     model = _fit_save(split, split.train, M.DEFAULT_CONFIG, name)
     loaded = M.load(split.models_dir, name)
-    saved = M.score(model, split.validation, keep=("row_id",)).select(
-        "row_id", F.col("logits").alias("logits_saved"), F.col("prediction").alias("prediction_saved")
+    saved = M.score(model, split.validation, keep=("row_id", "text")).select(
+        "row_id", "text", F.col("logits").alias("logits_saved"), F.col("prediction").alias("prediction_saved")
     )
-    again = M.score(loaded, split.validation, keep=("row_id",)).select(
-        "row_id", F.col("logits").alias("logits_loaded"), F.col("prediction").alias("prediction_loaded")
+    both = M.score(loaded, saved, keep=("row_id", "logits_saved", "prediction_saved"))
+    return both.select(
+        "row_id", "logits_saved", "prediction_saved",
+        F.col("logits").alias("logits_loaded"), F.col("prediction").alias("prediction_loaded"),
     )
-    return saved.join(again, "row_id")
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
