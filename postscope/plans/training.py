@@ -127,13 +127,20 @@ def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved(split: Split, names, report_path: str) -> DataFrame:
     """Reload each saved model by name, score the validation rows, and
     append one report row per model to the report at ``report_path``.
-    All models are measured in one grouped aggregate."""
-    scored = None
-    for name in names:
-        model = M.load(split.models_dir, name)
-        one = M.score(model, split.validation).select(F.lit(name).alias("model_name"), "label", "prediction")
-        scored = one if scored is None else scored.unionByName(one)
-    rows = E.report_rows(scored, "model_name", use_generation=0)
+    The models are applied one after another to a single scan of the
+    validation rows, and all of them are measured in one grouped
+    aggregate."""
+    names = list(names)
+    frame = split.validation.select("row_id", "text", "label")
+    for i, name in enumerate(names):
+        keep = frame.columns
+        scored = M.score(M.load(split.models_dir, name), frame, keep=keep)
+        frame = scored.select(*keep, F.col("prediction").alias(f"__p{i}"))
+    per_model = F.array(
+        *[F.struct(F.lit(name).alias("model_name"), F.col(f"__p{i}").alias("prediction")) for i, name in enumerate(names)]
+    )
+    predicted = frame.select("label", F.explode(per_model).alias("m")).select("m.model_name", "label", "m.prediction")
+    rows = E.report_rows(predicted, "model_name", use_generation=0)
     R.append_report(rows, report_path)
     return R.read_report(split.spark, report_path)
 
