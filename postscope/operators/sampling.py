@@ -31,20 +31,16 @@ def split_hash(seed: int, id_col: str = "row_id") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def with_split_column(
-    df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id", split_col: str = "split"
-) -> DataFrame:
-    """Add ``split`` ('validation' or 'train') to every row, without a join.
-
-    Rows are ordered by (md5 of 'seed:row_id', row_id) and the first
-    ``ceil(share * n)`` are validation, so a row is validation exactly when
-    its (hash, id) pair is at most the cut-th smallest pair.  That threshold
-    is found from the row counts per 20-bit hash prefix (a small table whose
-    running sums locate the bucket holding the cut) and a rank within that
-    one bucket; both are scalar subqueries, so the rows themselves are only
-    mapped, never shuffled."""
-    h = split_hash(seed, id_col)
-    keyed = df.select(F.col(id_col), h.alias("__h")).withColumn("__b", F.substring("__h", 1, PREFIX_HEX))
+def split_threshold(df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id") -> Column:
+    """The cut-th smallest (hash, row id) pair of ``df``, as a scalar
+    subquery (null when there is no validation row).
+
+    Rows are counted per 20-bit hash prefix; the running sums of that
+    small table locate the one bucket holding the cut, and only that
+    bucket's rows are ranked."""
+    keyed = df.select(F.col(id_col), split_hash(seed, id_col).alias("__h")).withColumn(
+        "__b", F.substring("__h", 1, PREFIX_HEX)
+    )
     buckets = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))
     running = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("__b", "__c", F.coalesce(F.sum("__c").over(running), F.lit(0)).alias("__before"))
@@ -56,8 +52,34 @@ def with_split_column(
     ranked = keyed.where(F.col("__b") == edge_bucket).withColumn(
         "__rn", F.row_number().over(Window.orderBy("__h", id_col))
     )
-    threshold = ranked.where(F.col("__rn") == needed).select(F.struct("__h", id_col)).scalar()
-    inside = F.struct(h.alias("__h"), F.col(id_col)) <= threshold
+    return ranked.where(F.col("__rn") == needed).select(F.struct("__h", id_col)).scalar()
+
+
+def fixed_split_threshold(df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id") -> Column:
+    """``split_threshold`` evaluated once, as a literal: jobs that read the
+    split in several actions (fitting, then scoring) then do not repeat
+    the bucket counts.  Only one (hash, id) pair reaches the driver."""
+    spark = df.sparkSession
+    value = spark.range(1).select(split_threshold(df, seed, share, id_col).alias("t")).first().t
+    if value is None:
+        return F.lit(None).cast(f"struct<__h:string,{id_col}:bigint>")
+    return F.struct(F.lit(value[0]).alias("__h"), F.lit(value[1]).cast("bigint").alias(id_col))
+
+
+def with_split_column(
+    df: DataFrame, seed: int = 20, share: float = 0.2, id_col: str = "row_id", split_col: str = "split",
+    threshold: Column | None = None,
+) -> DataFrame:
+    """Add ``split`` ('validation' or 'train') to every row, without a join.
+
+    Rows are ordered by (md5 of 'seed:row_id', row_id) and the first
+    ``ceil(share * n)`` are validation, so a row is validation exactly when
+    its (hash, id) pair is at most the cut-th smallest pair (see
+    ``split_threshold``).  The rows themselves are only mapped, never
+    shuffled."""
+    if threshold is None:
+        threshold = split_threshold(df, seed, share, id_col)
+    inside = F.struct(split_hash(seed, id_col).alias("__h"), F.col(id_col).cast("bigint")) <= threshold
     return df.withColumn(split_col, F.when(inside, F.lit("validation")).otherwise(F.lit("train")))
 
 

@@ -28,16 +28,17 @@ SHARE = 0.2
 class Split:
     """The English rows of a run, split into training and validation.
 
-    The split is a column computed row by row from two small scalar
-    results, so selecting training or validation rows is a filter on the
-    scan, not a join."""
+    The split is a column computed row by row against one (hash, id)
+    threshold, evaluated once per run, so selecting training or
+    validation rows is a filter on the scan, not a join."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work: str):
         self.spark = spark
         self.work = work
         posts = read_table(spark, data_dir, "posts").where(F.col("language") == LANGUAGE)
         self.rows = posts.select("row_id", "text", "label")
-        tagged = S.with_split_column(self.rows, SEED, SHARE)
+        threshold = S.fixed_split_threshold(self.rows, SEED, SHARE)
+        tagged = S.with_split_column(self.rows, SEED, SHARE, threshold=threshold)
         self.train_all = tagged.where(F.col("split") == "train").drop("split")
         self.validation_all = tagged.where(F.col("split") == "validation").drop("split")
         self.train = S.trainable(self.train_all)
