@@ -52,12 +52,13 @@ def clean_corpus(raw: DataFrame) -> DataFrame:
 
 def clean_and_write(
     raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True,
-    fmt: str = "parquet",
+    fmt: str = "parquet", replace: bool = False,
 ) -> DataFrame:
     """The cleaning job: validate the columns, write the combined corpus
     (with or without language) and one corpus per listed language
     (without language), as Parquet or headed quoted CSV, and return the
-    combined corpus as written."""
+    combined corpus as written.  With ``replace`` earlier outputs in
+    ``out_dir`` are replaced; otherwise existing outputs make it fail."""
     import os
 
     from postscope.sources import corpus
@@ -65,8 +66,8 @@ def clean_and_write(
     cleaned = clean_corpus(raw)
     combined = cleaned if keep_language else cleaned.drop("language")
     combined_path = os.path.join(out_dir, "combined")
-    corpus.write_table(combined, combined_path, fmt)
-    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages, fmt=fmt)
+    corpus.write_table(combined, combined_path, fmt, replace)
+    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages, fmt=fmt, replace=replace)
     spark = raw.sparkSession
     if fmt == "csv":
         from postscope.sources.csv import read_raw_csv

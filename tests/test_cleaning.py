@@ -76,3 +76,13 @@ def test_csv_corpus_output_round_trips(spark, sf_small, scratch):
     assert rows_of_spark(got) == rows_of_spark(want)
     en = csv_source.read_raw_csv(spark, os.path.join(out, "by_language", "language=en"), "row_id bigint, text string, label int")
     assert rows_of_spark(en) == rows_of_spark(prepare.extract_language(want, "en"))
+
+
+def test_existing_output_is_kept_unless_replace_is_asked(spark, sf_small, scratch):
+    posts = spark.read.parquet(os.path.join(sf_small, "posts.parquet"))
+    out = os.path.join(scratch, "clean")
+    prepare.clean_and_write(posts, out)
+    with pytest.raises(Exception):
+        prepare.clean_and_write(posts, out)
+    again = prepare.clean_and_write(posts, out, replace=True)
+    assert again.count() == posts.count()
