@@ -1,4 +1,8 @@
-"""Hand-worked cases: small made-up rows with known answers."""
+"""Hand-worked cases with known answers.
+
+Every row in this module (texts, labels, scores, report rows) is made up
+for the tests.
+"""
 
 import math
 

@@ -1,5 +1,6 @@
 """Property tests: the tokenizer against a direct statement of the token
-rule, and results that do not depend on partitioning."""
+rule, and results that do not depend on partitioning.  The texts fed to
+the tokenizer are random strings generated for the test."""
 
 import unicodedata
 
