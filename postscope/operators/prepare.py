@@ -34,6 +34,14 @@ def extract_language(df: DataFrame, language: str, language_col: str = "language
     return df.where(F.col(language_col) == language).drop(language_col)
 
 
+def split_by_label(df: DataFrame, label_col: str = "label") -> tuple[DataFrame, DataFrame]:
+    """(positive, negative): rows labelled 1 and rows labelled 0; any other
+    label, null included, is in neither."""
+    from pyspark.sql import functions as F
+
+    return df.where(F.col(label_col) == 1), df.where(F.col(label_col) == 0)
+
+
 def clean_corpus(raw: DataFrame) -> DataFrame:
     """Drop the metadata columns and null the missing-value markers of
     text and language: (row_id, text, label, language), with any other

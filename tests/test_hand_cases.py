@@ -212,3 +212,13 @@ def test_array_helpers(spark):
     r = df.select(T.emoji_tokens("toks").alias("e"), T.word_lengths("toks").alias("w")).collect()[0]
     assert list(r.e) == ["😀", "❤"]
     assert list(r.w) == [2, 6]
+
+
+def test_split_by_label_leaves_odd_labels_out(spark):
+    from postscope.operators.prepare import extract_language, split_by_label
+
+    rows = [(1, "en", 1), (2, "en", 0), (3, "en", None), (4, "en", 2), (5, "ru", 1), (6, "EN", 0)]
+    df = spark.createDataFrame(rows, "row_id bigint, language string, label int")
+    pos, neg = split_by_label(extract_language(df, "en"))
+    assert [r.row_id for r in pos.collect()] == [1] and [r.row_id for r in neg.collect()] == [2]
+    assert "language" not in pos.columns
