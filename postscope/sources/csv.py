@@ -74,3 +74,30 @@ def _read_raw_posts_sql() -> str:
 
 # The raw posts as the CSV round trip must return them (DuckDB cross-check).
 READ_RAW_POSTS_SQL = _read_raw_posts_sql()
+
+
+def ingest_raw_csv(spark: SparkSession, path: str, schema: str, out_path: str, id_col: str = "row_id") -> DataFrame:
+    """Land raw CSV exports as Parquet with ``row_id`` numbering the rows
+    0, 1, ... in export order (files by name, then lines within a file).
+
+    Order-dependent jobs (first occurrences, prefix samples, dense indexes)
+    need that key.  A multi-line CSV file is read by one task, in order, so
+    a row's ordinal within its file follows its read position; files are
+    then offset by the running row counts of the files before them (a
+    table with one row per file), with no global sort."""
+    from pyspark.sql import Window
+
+    raw = read_raw_csv(spark, path, schema).select(
+        "*", F.input_file_name().alias("__file"), F.monotonically_increasing_id().alias("__pos")
+    )
+    within = Window.partitionBy("__file").orderBy("__pos")
+    ordered = raw.withColumn("__ord", F.row_number().over(within) - 1)
+    files = raw.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    numbered = ordered.join(offsets, "__file").select(
+        (F.col("__off") + F.col("__ord")).cast("bigint").alias(id_col),
+        *[c for c in raw.columns if not c.startswith("__")],
+    )
+    numbered.write.parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -86,3 +86,24 @@ def test_existing_output_is_kept_unless_replace_is_asked(spark, sf_small, scratc
         prepare.clean_and_write(posts, out)
     again = prepare.clean_and_write(posts, out, replace=True)
     assert again.count() == posts.count()
+
+
+def test_ingest_numbers_rows_in_export_order(spark, sf_mid, scratch):
+    posts = spark.read.parquet(os.path.join(sf_mid, "posts.parquet")).orderBy("row_id")
+    raw_dir = os.path.join(scratch, "raw")
+    # Three export files without row ids, in row_id order across and within the files.
+    rows = posts.collect()
+    cut = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
+    cols = [c for c in posts.columns if c != "row_id"]
+    for i in range(3):
+        part = spark.createDataFrame(rows[cut[i]:cut[i + 1]], posts.schema).select(*cols).coalesce(1)
+        csv_source.write_quoted_csv(part, os.path.join(raw_dir, f"part{i}"))
+    schema = "id string, file_name string, origin string, type string, split string, language string, text string, label int"
+    got = csv_source.ingest_raw_csv(spark, os.path.join(raw_dir, "*"), schema, os.path.join(scratch, "landed"))
+    got_rows = got.orderBy("row_id").collect()
+    assert [r.row_id for r in got_rows] == list(range(len(rows)))
+    want = csv_source.read_raw_csv(spark, os.path.join(raw_dir, "*"), schema).collect()
+    key = lambda r: (r.id, r.text or "", r.label if r.label is not None else -99)
+    assert sorted(key(r) for r in got_rows) == sorted(key(r) for r in want)
+    for got_row, src in zip(got_rows, rows):
+        assert got_row.id == src.id and got_row.file_name == src.file_name
