@@ -83,3 +83,18 @@ def test_histogram_bins_sum_to_row_count(spark, sf_mid):
     feats = tokens.text_features(spark.read.parquet(f"{sf_mid}/posts.parquet"))
     total = histogram.histogram(feats, "length", 50).agg(F.sum("n")).first()[0]
     assert total == feats.count()
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 1)), min_size=1, max_size=60))
+def test_micro_f1_equals_accuracy(spark, pairs):
+    from postscope.operators import metrics
+
+    # Random made-up (label, prediction) pairs; logits encode the prediction.
+    rows = [("c", y, [1.0, 0.0] if p == 0 else [0.0, 1.0]) for y, p in pairs]
+    df = metrics.with_prediction(spark.createDataFrame(rows, "checkpoint string, label int, logits array<double>"))
+    acc = metrics.accuracy(df).collect()[0].accuracy
+    f1 = metrics.micro_f1(df).collect()[0].micro_f1
+    assert abs(acc - f1) < 1e-12
+    cm = {(r.label, r.prediction): r.n for r in metrics.confusion_matrix(df).collect()}
+    assert sum(cm.values()) == len(pairs) and len(cm) == 4

@@ -105,3 +105,17 @@ def test_best_models_stream_across_restarts(spark, sf_mid, scratch):
     final = S.stream_best_models(spark, landing, out, ckpt, k=12, max_files=1)
     want = leaderboard.best_models(spark.read.parquet(report_path), 12)
     assert rows_of_spark(final) == rows_of_spark(want)
+
+
+def test_profile_stream_survives_restart(spark, sf_mid, scratch):
+    posts_path = os.path.join(sf_mid, "posts.parquet")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    df = _waves(spark, posts_path, landing, "row_id")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _land(df, landing, [0, 1, 2], 1)
+    S.stream_profile_counts(spark, landing, out, ckpt, max_files=2)
+    _land(df, landing, [3, 4, 5], 2)
+    final = S.stream_profile_counts(spark, landing, out, ckpt, max_files=1)
+    once = S.stream_profile_counts(spark, posts_path, os.path.join(scratch, "o2"), os.path.join(scratch, "c2"))
+    assert rows_of_spark(final) == rows_of_spark(once)
