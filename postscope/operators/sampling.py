@@ -38,7 +38,7 @@ def split_threshold(df: DataFrame, seed: int = 20, share: float = 0.2, id_col: s
     Rows are counted per 20-bit hash prefix; the running sums of that
     small table locate the one bucket holding the cut, and only that
     bucket's rows are ranked."""
-    keyed = df.select(F.col(id_col), split_hash(seed, id_col).alias("__h")).withColumn(
+    keyed = df.select(F.col(id_col).cast("bigint").alias(id_col), split_hash(seed, id_col).alias("__h")).withColumn(
         "__b", F.substring("__h", 1, PREFIX_HEX)
     )
     buckets = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__c"))

@@ -222,3 +222,10 @@ def test_split_by_label_leaves_odd_labels_out(spark):
     pos, neg = split_by_label(extract_language(df, "en"))
     assert [r.row_id for r in pos.collect()] == [1] and [r.row_id for r in neg.collect()] == [2]
     assert "language" not in pos.columns
+
+
+def test_split_accepts_int_ids(spark):
+    df = spark.range(50).select(F.col("id").cast("int").alias("row_id"))
+    got = sampling.train_validation_split(df)
+    assert got.where("split = 'validation'").count() == 10
+    assert sorted(got.collect()) == sorted(sampling.train_validation_split(df.select(F.col("row_id").cast("bigint"))).collect())
