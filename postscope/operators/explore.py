@@ -25,8 +25,11 @@ def table_summary(df: DataFrame) -> DataFrame:
         present = is_present(f.name) if f.dataType.simpleString() == "string" else F.col(f.name).isNotNull()
         aggs.append(F.count_if(present).alias(f"c{i}"))
     counts = df.agg(*aggs)
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     entries = ", ".join(
-        f"'{f.name}', {i + 1}, '{f.dataType.simpleString()}', c{i}" for i, f in enumerate(fields)
+        f"{quoted(f.name)}, {i + 1}, '{f.dataType.simpleString()}', c{i}" for i, f in enumerate(fields)
     )
     return counts.selectExpr(
         f"stack({len(fields)}, {entries}) as (column_name, ordinal, data_type, non_missing)",

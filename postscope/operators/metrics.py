@@ -54,9 +54,10 @@ def _f1(p: Column, r: Column) -> Column:
 def confusion_matrix(predicted: DataFrame, group_col: str = "checkpoint") -> DataFrame:
     """Four rows per group, one per (label, prediction) cell, zeros included."""
     c = confusion_counts(predicted, [group_col])
-    return c.selectExpr(
-        group_col, "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) as (label, prediction, n)"
-    ).select(group_col, F.col("label").cast("int"), F.col("prediction").cast("int"), F.col("n").cast("bigint"))
+    cells = F.expr("stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) as (label, prediction, n)")
+    return c.select(F.col(group_col), cells).select(
+        group_col, F.col("label").cast("int"), F.col("prediction").cast("int"), F.col("n").cast("bigint")
+    )
 
 
 def accuracy(predicted: DataFrame, group_col: str = "checkpoint") -> DataFrame:

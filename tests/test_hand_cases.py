@@ -229,3 +229,12 @@ def test_split_accepts_int_ids(spark):
     got = sampling.train_validation_split(df)
     assert got.where("split = 'validation'").count() == 10
     assert sorted(got.collect()) == sorted(sampling.train_validation_split(df.select(F.col("row_id").cast("bigint"))).collect())
+
+
+def test_table_summary_with_awkward_column_names(spark):
+    from postscope.operators import explore
+
+    # Made-up table whose column names need quoting.
+    df = spark.createDataFrame([("a", 1), ("NA", None)], "`it's` string, `a b` int")
+    got = {r.column_name: (r.ordinal, r.data_type, r.non_missing, r.row_count) for r in explore.table_summary(df).collect()}
+    assert got == {"it's": (1, "string", 1, 2), "a b": (2, "int", 1, 2)}
