@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.llm.language import detect_language, fit_languages
+from postscope.llm.mixing import mix_sources, word_count
 from postscope.llm.near_duplicates import near_duplicates
+from postscope.llm.pieces import decode_pieces, encode_pieces
 from postscope.llm.toxicity import fit_toxicity, score_toxicity
 from postscope.sources.tables import read_table
 
@@ -33,7 +38,32 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     """A toxicity score for every document, learned from the labels of two thirds of them."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter(_learnable(F.col("doc_id")))
-    scores = score_toxicity(documents, fit_toxicity(documents, labels))
+    scores = score_toxicity(documents.select("doc_id", "text"), fit_toxicity(documents, labels))
     return scores.select(
-        "doc_id", (~_learnable(F.col("doc_id"))).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        "document.doc_id",
+        (~_learnable(F.col("document.doc_id"))).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix takes from every document so that sources come near their target weights."""
+    documents = read_table(spark, data_dir, "documents")
+    mix = mix_sources(documents, word_count(F.col("text")), F.array("source"), [1, 2, 3])
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text again."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(documents, tokenizer_dir)
+
+
+def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode (``doc_id``, ``text``) with the vocabulary file of ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    spark, model = documents.sparkSession, path.read_bytes()
+    encoded = documents.select("doc_id", "text", encode_pieces(F.col("text"), model, spark).alias("pieces"))
+    same = decode_pieces(F.col("pieces"), model, spark).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))

@@ -156,9 +156,11 @@ def _raw_scores(rows: DataFrame) -> DataFrame:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row, from its text alone."""
+    """Every row of ``documents`` as the struct ``document``, with its
+    ``score`` (0 to 1).  Only the column ``text`` counts."""
+    rows = documents.select(F.struct("*").alias("document"))
     if model.trees is None:
-        return documents.select("doc_id", F.lit(float(model.base)).alias("score"))
-    rows = _vectors(documents.select("doc_id", dense_features(F.col("text"), model.insults).alias("features")))
-    judged = _raw_scores(model.trees.transform(rows))
-    return model.calibration.transform(judged).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+        return rows.withColumn("score", F.lit(float(model.base)))
+    rows = _vectors(rows.withColumn("features", dense_features(F.col("document.text"), model.insults)))
+    judged = model.calibration.transform(_raw_scores(model.trees.transform(rows)))
+    return judged.select("document", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
