@@ -8,11 +8,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.llm.inner_products import highest_products
 from postscope.llm.language import detect_language, fit_languages
 from postscope.llm.mixing import mix_sources, word_count
 from postscope.llm.near_duplicates import near_duplicates
+from postscope.llm.nearest_vectors import nearest_vectors
 from postscope.llm.pieces import decode_pieces, encode_pieces
+from postscope.llm.sharding import shard_documents
 from postscope.llm.toxicity import fit_toxicity, score_toxicity
+from postscope.llm.url_rules import judge_urls, url_path
 from postscope.sources.tables import read_table
 
 
@@ -67,3 +71,34 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     encoded = documents.select("doc_id", "text", encode_pieces(F.col("text"), model, spark).alias("pieces"))
     same = decode_pieces(F.col("pieces"), model, spark).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def highest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding, components scaled to integers."""
+    return highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes; equal texts share a shard."""
+    sharded = shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+#: Hosts and paths judged by hand: most of net is blocked, French pages of org are allowed.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page.  Rules are mined from the quality labels of
+    the documents whose number ends the pages' paths."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
+    number = F.regexp_extract(url_path(F.col("url")), r"/([0-9]{1,18})(?:\.html)?/?$", 1)
+    labelled = pages.withColumn("doc_id", number.try_cast("long")).join(labels, "doc_id").select("url", "bad")
+    return judge_urls(pages, labelled, URL_RULES)
