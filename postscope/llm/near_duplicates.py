@@ -141,9 +141,10 @@ def _shared_grams(sets: DataFrame) -> DataFrame:
 
 
 def _may_link(n: Column, m: Column, i: Column, j: Column, percent: int) -> Column:
-    """Length and position filters: can sets of n and m shingles that share
-    the one at i and j reach the similarity?"""
-    most = F.least(i, j) + 1 + F.least(n - i, m - j) - 1
+    """Length and position filters: can sets of n and m shingles reach the
+    similarity if the one at i and j is the first they share?  Every similar
+    pair meets in the list of its first shared n-gram, so no list needs more."""
+    most = F.least(n - i, m - j)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
