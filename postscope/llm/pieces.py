@@ -26,9 +26,11 @@ from postscope.llm.text_bytes import cuts
 
 SPACE = "▁"
 #: Answers about pairs of pieces that a worker remembers, and slots for those in use.
-ANSWERS, RECENT = 1 << 20, 1 << 21
+ANSWERS, RECENT = 1 << 19, 1 << 20
 #: Encoded parts of texts that a worker keeps for its next batches.
-PARTS = 600_000
+PARTS = 300_000
+#: Bytes of text encoded, and ids decoded, at a time.
+BYTES, IDS = 1 << 20, 1 << 18
 
 
 class Pieces:
@@ -111,24 +113,23 @@ class Pieces:
 
     def _edges(self, text: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of a piece inside a part."""
-        order = _suffix_array(text, self.longest)
-        padded = np.concatenate([text, np.full(self.longest, -1)])
-
-        def search(after: bool) -> np.ndarray:
-            low, high = np.zeros(len(self.codes), np.int64), np.full(len(self.codes), len(text))
-            while (open_ := np.flatnonzero(low < high)).size:
-                middle = (low[open_] + high[open_]) // 2
-                wanted = self.codes[open_]
-                apart = np.where(wanted < 0, 0, padded[order[middle][:, None] + np.arange(self.longest)] - wanted)
-                sign = apart[np.arange(len(open_)), (apart != 0).argmax(axis=1)]
-                right = (sign <= 0) if after else (sign < 0)
-                low[open_[right]], high[open_[~right]] = middle[right] + 1, middle[~right]
-            return low
-
-        first = search(False)
-        found = search(True) - first
+        order, keys, dense, bits, packed = _suffix_array(text, self.longest)
+        codes = np.where(self.codes < 0, 0, dense[self.codes])
+        occurs = ((codes > 0) | (self.codes < 0)).all(axis=1)
+
+        # Pieces no longer than a packed key are searched as a range of keys.
+        short = np.flatnonzero(occurs & (self.lengths <= packed))
+        least = np.zeros(len(short), np.int64)
+        for k in range(packed):
+            least = least << bits | (codes[short, k] if k < self.longest else 0)
+        most = least | ((1 << bits * (packed - self.lengths[short])) - 1)
+        long = np.flatnonzero(occurs & (self.lengths > packed))
+        first = np.concatenate([np.searchsorted(keys, least), self._search(text, order, long, False)])
+        after = np.concatenate([np.searchsorted(keys, most, "right"), self._search(text, order, long, True)])
+
+        found, rows = after - first, np.concatenate([short, long])
         start = order[_runs(first, found)]
-        length, piece = np.repeat(self.lengths, found), np.repeat(self.ids, found)
+        length, piece = np.repeat(self.lengths[rows], found), np.repeat(self.ids[rows], found)
         inside = start + length <= stops[start]
         strange = np.flatnonzero(~self.known[text])
         return (
@@ -137,6 +138,19 @@ class Pieces:
             np.concatenate([piece[inside], np.full(len(strange), self.unknown)]),
         )
 
+    def _search(self, text: np.ndarray, order: np.ndarray, rows: np.ndarray, after: bool) -> np.ndarray:
+        """Where in the suffix array the suffixes that start with each piece begin, or end."""
+        padded = np.concatenate([text, np.full(self.longest, -1)])
+        low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(text))
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            wanted = self.codes[rows[open_]]
+            apart = np.where(wanted < 0, 0, padded[order[middle][:, None] + np.arange(self.longest)] - wanted)
+            sign = apart[np.arange(len(open_)), (apart != 0).argmax(axis=1)]
+            right = (sign <= 0) if after else (sign < 0)
+            low[open_[right]], high[open_[~right]] = middle[right] + 1, middle[~right]
+        return low
+
     def _relax(self, start: np.ndarray, length: np.ndarray, piece: np.ndarray, begins: np.ndarray):
         """For each position the last piece of the encoding up to it, and where that piece starts."""
         end = start + length
@@ -205,21 +219,25 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
 
 
-def _suffix_array(text: np.ndarray, length: int) -> np.ndarray:
-    """Positions in the order of the text that follows, compared over ``length`` characters."""
+def _suffix_array(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
+    """Positions in the order of the text that follows, compared over ``length``
+    characters.  Also the first characters at these positions as packed keys,
+    the code of each character in them, its bits, and the characters per key."""
     present = np.zeros(sys.maxunicode + 1, bool)
     present[text] = True
-    codes = np.cumsum(present)[text]
+    dense = np.where(present, np.cumsum(present), 0)
+    codes = dense[text]
     bits = int(codes.max()).bit_length()
-    step = min(length, 62 // bits)
-    keys = np.zeros(len(text), np.int64)
-    for k in range(step):  # as many characters as fit into one key
-        keys <<= bits
-        keys[: len(text) - k] |= codes[k:]
+    packed = step = min(length, 62 // bits)
+    first = np.zeros(len(text), np.int64)
+    for k in range(packed):
+        first <<= bits
+        first[: len(text) - k] |= codes[k:]
+    keys = first
     while True:
         order = np.argsort(keys)
         if step >= length:
-            return order
+            return order, first[order], dense, bits, packed
         ordered = keys[order]
         rank = np.zeros(len(text) + step, np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
@@ -241,7 +259,7 @@ def encode_pieces(text: Column, model: bytes, spark: SparkSession) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pieces, parts = _loaded(shared.value), []
-        for start, length in cuts(texts):
+        for start, length in cuts(texts, BYTES):
             part = texts.slice(start, length)
             ids, bounds = pieces.encode(["" if t is None else t for t in part.to_pylist()])
             offsets = pa.array(bounds.astype(np.int32), mask=np.append(part.is_null().to_numpy(zero_copy_only=False), False))
@@ -257,8 +275,14 @@ def decode_pieces(ids: Column, model: bytes, spark: SparkSession) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return _loaded(shared.value).decode(flat, np.concatenate([[0], np.cumsum(sizes)]))
+        pieces, parts, start = _loaded(shared.value), [], 0
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + IDS, "right")))
+            flat = lists.slice(start, stop - start).flatten().to_numpy(zero_copy_only=False)
+            parts.append(pieces.decode(flat, np.concatenate([[0], ends[start:stop] - before])))
+            start = stop
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.when(ids.isNotNull(), decode(ids))
