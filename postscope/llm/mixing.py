@@ -105,7 +105,8 @@ def _draw(seed: int) -> Column:
     return F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << BITS * LEVELS) - 1))
 
 
-_COPIES = F.col("whole") + (F.col("draw") < F.col("below")).cast("long")
+def _copies() -> Column:
+    return F.col("whole") + (F.col("draw") < F.col("below")).cast("long")
 
 
 def plan_mix(documents: DataFrame, size: Column, sources: Column, weights: list[float], copies: int = 3, seed: int = 11) -> Mix:
@@ -143,14 +144,14 @@ def mix_sources(documents: DataFrame, size: Column, sources: Column, weights: li
     ``seed`` alone, so reruns agree and rows that repeat an id share its fate.
     """
     mix = plan_mix(documents, size, sources, weights, copies, seed)
-    return mix.sizes.join(F.broadcast(mix.plan), "pattern").select("doc_id", "size", _COPIES.alias("copies"), "source_size", "target")
+    return mix.sizes.join(F.broadcast(mix.plan), "pattern").select("doc_id", "size", _copies().alias("copies"), "source_size", "target")
 
 
 def take_mix(documents: DataFrame, size: Column, sources: Column, weights: list[float], copies: int = 3, seed: int = 11) -> DataFrame:
     """The rows of ``documents`` that the mix takes, each as often as it takes it."""
     mix = plan_mix(documents, size, sources, weights, copies, seed)
     rows = documents.select(F.struct("*").alias("document"), _pattern(sources).alias("pattern"), _draw(seed).alias("draw"))
-    taken = rows.join(F.broadcast(mix.plan), "pattern").withColumn("copies", _COPIES).filter("copies > 0")
+    taken = rows.join(F.broadcast(mix.plan), "pattern").withColumn("copies", _copies()).filter("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 

@@ -232,7 +232,7 @@ def _suffix_array(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     first = np.zeros(len(text), np.int64)
     for k in range(packed):
         first <<= bits
-        first[: len(text) - k] |= codes[k:]
+        first[: max(len(text) - k, 0)] |= codes[k:]
     keys = first
     while True:
         order = np.argsort(keys)
