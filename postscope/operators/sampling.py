@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscope.functions.markers import is_present, missing_to_null
+from postscope.plans.workspace import run_folder
 
 PREFIX_HEX = 5  # 20-bit hash prefix: 1,048,576 buckets
 
@@ -150,7 +151,11 @@ def class_prefix_sample(
     )
     cut = reached.where(F.col("__classes") == 2).select(*group_cols, "__cut")
     if group_cols:
-        joined = rows.join(cut, group_cols, "left")
+        # Written first, so that the table's measured size decides the join
+        # and one very large group isn't shuffled to one task.
+        path = run_folder(df.sparkSession, "prefix_cuts")
+        cut.write.parquet(path)
+        joined = rows.join(df.sparkSession.read.schema(cut.schema).parquet(path), group_cols, "left")
     else:
         joined = rows.withColumn("__cut", cut.select("__cut").scalar())
     kept = joined.where(F.col("__cut").isNull() | (F.col(id_col) <= F.col("__cut")))

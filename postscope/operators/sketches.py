@@ -28,8 +28,8 @@ def approx_vocabulary_size(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def heavy_hitter_tokens(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     """Every token with at least ``support`` of all occurrences, with its count."""
-    total = tokens.agg(F.count(F.lit(1)).alias("N")).select("N").scalar()
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("N")).select("N").scalar()
     return counts.where(F.col("n") >= F.lit(float(support)) * total).select(
         "token", F.col("n").cast("double").alias("n_est")
     )

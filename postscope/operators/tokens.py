@@ -6,12 +6,9 @@ aggregation keyed by token, so a very common token is combined inside
 each task before the shuffle and never lands whole on one reducer.
 
 The first occurrence of a token is the smallest (row id, position)
-pair.  The pair is packed into one BIGINT, ``row_id * 2^24 + position``,
-so that ``min`` stays a fast fixed-width hash aggregate (a struct would
-force a sort aggregate, and a wide decimal is about twice as slow).  The
-packing is exact for row ids of magnitude below 2^39 (5.5e11 rows) and
-texts of fewer than 2^24 tokens; outside those bounds the job fails
-(ANSI overflow, or an explicit error) rather than misorder.
+pair.  The pair is packed into one DECIMAL, ``row_id * 2^31 + position``,
+which holds every BIGINT id and INT position exactly, so that ``min``
+stays a hash aggregate (a struct would force a sort aggregate).
 """
 
 from __future__ import annotations
@@ -22,8 +19,7 @@ from pyspark.sql import functions as F
 from postscope.functions import text as T
 from postscope.functions.markers import is_present
 
-POSITION_BITS = 24
-POSITION_SPAN = 2**POSITION_BITS
+POSITION_SPAN = 2**31
 
 
 def valid_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -66,26 +62,16 @@ def post_tokens(df: DataFrame, id_col: str = "row_id", text_col: str = "text", k
     )
 
 
-ROW_ID_LIMIT = 2**39
-
-
 def first_key(id_col: str = "row_id", position_col: str = "position") -> Column:
-    """(row id, position) packed into one order-preserving BIGINT."""
-    pos = F.col(position_col)
-    row = F.col(id_col).cast("bigint")
-    pos_ok = F.when(pos < F.lit(POSITION_SPAN), pos).otherwise(
-        F.raise_error(F.lit(f"a text has {POSITION_SPAN} or more tokens"))
-    )
-    row_ok = F.when(F.abs(row) < F.lit(ROW_ID_LIMIT), row).otherwise(
-        F.raise_error(F.lit(f"row ids must be below {ROW_ID_LIMIT} in magnitude"))
-    )
-    return row_ok * F.lit(POSITION_SPAN).cast("bigint") + pos_ok
+    """(row id, position) packed into one order-preserving DECIMAL."""
+    row = F.col(id_col).cast("bigint").cast("decimal(19,0)")
+    return (row * F.lit(POSITION_SPAN).cast("decimal(10,0)") + F.col(position_col)).cast("decimal(30,0)")
 
 
 def _unpack(key: Column):
-    row = F.floor(key / F.lit(POSITION_SPAN)).cast("bigint")
-    pos = key - row * F.lit(POSITION_SPAN)
-    return row, pos.cast("int")
+    span = F.lit(POSITION_SPAN).cast("decimal(10,0)")
+    pos = F.pmod(key, span)
+    return ((key - pos) / span).cast("bigint"), pos.cast("int")
 
 
 def token_counts(tokens: DataFrame, id_col: str = "row_id", group_cols=()) -> DataFrame:

@@ -92,12 +92,14 @@ def train_augmented_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     validation rows are never augmented.  The generated questions are
     short and phrased unlike posts, so the loss is class-weighted over the
     augmented rows and more terms are kept, which stops the term selection
-    from learning only "generated or not"."""
+    from learning only "generated or not".  The run's evaluation report
+    gets a row that says generated texts were used."""
     split = _split(spark, data_dir, "train_augmented_classifier")
     augmented = S.augment_train(split.train_all, read_table(spark, data_dir, "generated_texts"))
     rows = weighted_rows(augmented, S.trainable(augmented))
     name = M.run_name(M.AUGMENTED_CONFIG + "/with-generation")
     model = _fit_save(split, rows, M.AUGMENTED_CONFIG, name, weight_col="__weight")
+    evaluate_saved(split, [name], os.path.join(split.work, "evaluation_report"), use_generation=1)
     return M.score(model, split.validation).select("row_id", "label", "logits", "prediction")
 
 
@@ -125,7 +127,7 @@ def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(_split(spark, data_dir, "model_sweep"))
 
 
-def evaluate_saved(split: Split, names, report_path: str) -> DataFrame:
+def evaluate_saved(split: Split, names, report_path: str, use_generation: int = 0) -> DataFrame:
     """Reload each saved model by name, score the validation rows, and
     append one report row per model to the report at ``report_path``.
     The models are applied one after another to a single scan of the
@@ -141,7 +143,7 @@ def evaluate_saved(split: Split, names, report_path: str) -> DataFrame:
         *[F.struct(F.lit(name).alias("model_name"), F.col(f"__p{i}").alias("prediction")) for i, name in enumerate(names)]
     )
     predicted = frame.select("label", F.explode(per_model).alias("m")).select("m.model_name", "label", "m.prediction")
-    rows = E.report_rows(predicted, "model_name", use_generation=0)
+    rows = E.report_rows(predicted, "model_name", use_generation)
     R.append_report(rows, report_path)
     return R.read_report(split.spark, report_path)
 

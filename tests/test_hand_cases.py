@@ -238,3 +238,11 @@ def test_table_summary_with_awkward_column_names(spark):
     df = spark.createDataFrame([("a", 1), ("NA", None)], "`it's` string, `a b` int")
     got = {r.column_name: (r.ordinal, r.data_type, r.non_missing, r.row_count) for r in explore.table_summary(df).collect()}
     assert got == {"it's": (1, "string", 1, 2), "a b": (2, "int", 1, 2)}
+
+
+def test_first_occurrence_for_any_row_id(spark):
+    ids = [2**39 + 1, 2**62, -(2**62), 2**63 - 1, -(2**63), -1]
+    for row_id in ids:
+        df = spark.createDataFrame([(row_id, "alpha beta beta")], "row_id bigint, text string")
+        got = tokens.token_frequencies(tokens.post_tokens(df)).collect()
+        assert {(r.token, r.n, r.first_row_id, r.first_position) for r in got} == {("alpha", 1, row_id, 0), ("beta", 2, row_id, 1)}

@@ -131,3 +131,10 @@ def test_encoder_matches_the_tokenizer_called_directly(spark, data_root):
         got = rows[p.row_id]
         assert list(got.input_ids[: len(ids)]) == ids
         assert sum(got.attention_mask) == len(ids)
+
+
+def test_augmented_run_reports_use_of_generated_texts(spark, data_root):
+    root = spark.sparkContext.getCheckpointDir()
+    jobs.train_augmented_classifier(spark, os.path.join(data_root, "sf0.001"))
+    reports = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/postscope/train_augmented_classifier-*/evaluation_report")
+    assert {r.use_generation for r in reports.collect()} == {1}

@@ -50,3 +50,9 @@ def test_token_counts_combine_before_the_shuffle(spark, sf_small):
 def test_grouped_top_tokens_limit_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.top_tokens_by_language_label(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_prefix_samples_do_not_shuffle_posts_by_language(spark, sf_small):
+    plan = _plan(jobs.class_prefix_samples_all_languages(spark, sf_small))
+    join = plan[plan.index("Join") :]
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(language" not in join
