@@ -18,6 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SPACE = "▁"
 #: Answers about pairs of pieces that a worker remembers, and slots for those in use.
 ANSWERS, RECENT = 1 << 19, 1 << 20
 #: Encoded parts of texts that a worker keeps for its next batches.
-PARTS = 300_000
+PARTS = 200_000
 #: Bytes of text encoded, and ids decoded, at a time.
 BYTES, IDS = 1 << 20, 1 << 18
 
@@ -251,20 +252,26 @@ def _loaded(model: bytes) -> Pieces:
 
 
 def encode_pieces(text: Column, model: bytes, spark: SparkSession) -> Column:
-    """Piece ids of a text column, equal to the model's own encoding.
-    ``model`` holds the bytes of a SentencePiece file.  Null stays null; an
-    empty text has no pieces."""
+    """Encode a text column.  Returns a struct of ``ids``, equal to the model's own
+    encoding, and ``exact``: does decoding them give the text again?  (It
+    doesn't where a text has the character that stands for a blank.)
+
+    ``model`` holds the bytes of a SentencePiece file.  Null texts have null
+    ids and are exact; empty texts have no ids."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids array<int>, exact boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, parts = _loaded(shared.value), []
+        pieces, lists, exact = _loaded(shared.value), [], []
         for start, length in cuts(texts, BYTES):
             part = texts.slice(start, length)
-            ids, bounds = pieces.encode(["" if t is None else t for t in part.to_pylist()])
+            ids, bounds = pieces.encode(pc.fill_null(part, "").to_pylist())
             offsets = pa.array(bounds.astype(np.int32), mask=np.append(part.is_null().to_numpy(zero_copy_only=False), False))
-            parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            lists.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())))
+            exact.append(pc.equal(pieces.decode(ids, bounds), pc.fill_null(part, "").cast(pa.string())))
+        if not lists:
+            return pa.array([], pa.struct({"ids": pa.list_(pa.int32()), "exact": pa.bool_()}))
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(exact)], ["ids", "exact"])
 
     return encode(text)
 

@@ -13,7 +13,7 @@ from postscope.llm.language import detect_language, fit_languages
 from postscope.llm.mixing import mix_sources, word_count
 from postscope.llm.near_duplicates import near_duplicates
 from postscope.llm.nearest_vectors import nearest_vectors
-from postscope.llm.pieces import decode_pieces, encode_pieces
+from postscope.llm.pieces import encode_pieces
 from postscope.llm.sharding import shard_documents
 from postscope.llm.toxicity import fit_toxicity, score_toxicity
 from postscope.llm.url_rules import judge_urls, url_path
@@ -68,9 +68,9 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """Encode (``doc_id``, ``text``) with the vocabulary file of ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     spark, model = documents.sparkSession, path.read_bytes()
-    encoded = documents.select("doc_id", "text", encode_pieces(F.col("text"), model, spark).alias("pieces"))
-    same = decode_pieces(F.col("pieces"), model, spark).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
+    encoded = documents.select("doc_id", encode_pieces(F.col("text"), model, spark).alias("found"))
+    pieces = F.col("found.ids")
+    return encoded.select("doc_id", F.size(pieces).alias("n_pieces"), pieces.alias("pieces"), F.col("found.exact").alias("round_trip"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_WORDS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 16
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +30,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def cuts(texts: pa.Array, limit: int = 1 << 22, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+def cuts(texts: pa.Array, limit: int = 1 << 20, rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive parts of ``texts`` with at most
     ``limit`` bytes and ``rows`` texts; a longer text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -86,7 +86,7 @@ def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     for i in range(0, len(starts), _WORDS_AT_ONCE):
         j = min(i + _WORDS_AT_ONCE, len(starts))
         low, high = starts[i], starts[j] if j < len(starts) else len(raw)
-        up, down = _powers(max(1 << 21, 1 << int(high - low).bit_length()))
+        up, down = _powers(max(1 << 19, 1 << int(high - low).bit_length()))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(_CODES[raw[low:high]] * up[: high - low], out=sums[1:])
         at = np.append(starts[i:j], high) - low

@@ -34,5 +34,7 @@ def test_equals_the_library(model):
 def test_round_trip_of_a_column(spark, model):
     texts = [t for t in ODD if "▁" not in t] + [None]
     df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("pieces", encode_pieces(F.col("text"), model, spark))
-    got = df.select("text", decode_pieces(F.col("pieces"), model, spark).alias("back")).collect()
-    assert [r.back for r in got] == texts
+    got = df.select("pieces.exact", decode_pieces(F.col("pieces.ids"), model, spark).alias("back")).collect()
+    assert [r.back for r in got] == texts and all(r.exact for r in got)
+    odd = spark.createDataFrame([("a▁b",)], "text string").select(encode_pieces(F.col("text"), model, spark).exact)
+    assert not odd.first()[0]
