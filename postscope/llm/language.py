@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postscope.llm.shared import summed
+from postscope.llm.shared import hand_over_texts, summed
 from postscope.llm.text_bytes import LOWER, cuts, text_bytes
 
 #: Hash cells of byte trigrams, and how many texts are worked on at once.
@@ -67,6 +67,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
             {"key": pa.array(list(sums), pa.string()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())}
         )
 
+    hand_over_texts(documents.sparkSession)
     known = documents.select("text", "lang").dropna()
     total = summed(known.mapInArrow(count, "key string, counts binary"))
     names = sorted(total)
@@ -121,6 +122,7 @@ def detect_language(text: Column, model: LanguageModel, documents: DataFrame) ->
 
     A letter text of one or two bytes has no n-gram: it gets the first
     language by name and an equal share of the score."""
+    hand_over_texts(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang string, score double>")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscope.llm.components import connected_components
-from postscope.llm.shared import keep, summed
+from postscope.llm.shared import hand_over_texts, keep, summed
 from postscope.llm.text_bytes import shingle_sets, slices
 
 #: Cells of the n-gram count table, and the blocks in which tasks send it.
@@ -45,6 +45,7 @@ def near_duplicates(
     so copies cost one comparison in all.  Rows that repeat an id count as one
     document.  Other columns of ``documents`` are ignored.
     """
+    hand_over_texts(documents.sparkSession)
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )

@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.llm.shared import hand_over_texts
 from postscope.llm.text_bytes import cuts
 
 SPACE = "▁"
@@ -258,6 +259,7 @@ def encode_pieces(text: Column, model: bytes, spark: SparkSession) -> Column:
 
     ``model`` holds the bytes of a SentencePiece file.  Null texts have null
     ids and are exact; empty texts have no ids."""
+    hand_over_texts(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<ids array<int>, exact boolean>")

@@ -6,11 +6,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postscope.plans.workspace import run_folder
 
 
+#: Rows that Spark hands to Python at a time.  Its default of 10,000 is for short
+#: rows; as many whole documents would take hundreds of megabytes a task.
+BATCH_ROWS = 1_000
+
+
+def hand_over_texts(spark: SparkSession) -> None:
+    """Let this session send texts to Python in batches of at most BATCH_ROWS rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back, so
     that later steps neither repeat its work nor depend on one executor."""

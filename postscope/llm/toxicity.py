@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postscope.llm.shared import keep
+from postscope.llm.shared import hand_over_texts, keep
 from postscope.llm.text_bytes import IS_SPACE, LOWER, cuts, text_bytes
 
 FEATURES = ["insults", "insult_density", "hidden_insults", "near_second_person", "capitals", "punctuation", "exclamations", "obfuscation"]
@@ -125,6 +125,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 8000,
     ``max_rows`` bounds the labelled rows used: beyond it, about that many are
     drawn by a hash of their id.  A third of them only calibrates the scores.
     """
+    hand_over_texts(documents.sparkSession)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     labels = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     chosen = labels.filter(draw < max_rows / max(labels.count(), 1))
@@ -158,6 +159,7 @@ def _raw_scores(rows: DataFrame) -> DataFrame:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of ``documents`` as the struct ``document``, with its
     ``score`` (0 to 1).  Only the column ``text`` counts."""
+    hand_over_texts(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("document"))
     if model.trees is None:
         return rows.withColumn("score", F.lit(float(model.base)))
