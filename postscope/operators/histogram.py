@@ -62,31 +62,34 @@ def histogram(df: DataFrame, value_col: str, bins: int, weight_col: str | None =
     return histogram_from_counts(value_counts(df, value_col, weight_col), bins)
 
 
-def kernel_density(df: DataFrame, value_col: str, points: int = 200, bins: int = 50) -> DataFrame:
+def kernel_density(df: DataFrame, value_col: str, points: int = 200, bins: int = 50, weight_col: str | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from the
     minimum to the maximum, with Scott's bandwidth (sample standard
     deviation times n^(-1/5)); ``scaled`` is the density times n times the
     width of one of ``bins`` histogram bins.  No rows when there are fewer
     than two values or all are equal.
 
-    Each distinct value contributes to every point through a generated
-    array, and the per-point sums are partial aggregates, so the work is
+    Everything is computed from the distinct values and their counts.  Each
+    distinct value contributes to every point through a generated array,
+    and the per-point sums are partial aggregates, so the work is
     (distinct values x points) with no join."""
-    v = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("x"))
-    stats = v.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-        F.stddev_samp("x").alias("s"),
+    counts = value_counts(df, value_col, weight_col)
+    value = F.when(F.col("c") > 0, F.col("x"))  # see histogram_from_counts
+    mean = counts.agg((F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mean")).scalar()
+    stats = counts.agg(
+        F.sum("c").alias("n"),
+        F.min(value).alias("lo"),
+        F.max(value).alias("hi"),
+        F.sum(F.col("c") * F.pow(F.col("x") - mean, 2)).alias("squares"),
     ).select(
-        "n", "lo", "hi", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")
+        "n", "lo", "hi",
+        (F.sqrt(F.try_divide("squares", F.col("n") - 1)) * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
     )
     n = stats.select("n").scalar()
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
     h = stats.select("h").scalar()
     step = (hi - lo) / F.lit(float(points - 1))
-    counts = v.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
     usable = (n >= 2) & (hi > lo) & (h > 0)
     contrib = counts.where(usable).select(
         F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "p0"), "x", "c"

@@ -113,12 +113,12 @@ def profile_by_group(
     )
 
 
-def length_histogram(features: DataFrame, bins: int = 50) -> DataFrame:
-    return H.histogram(features, "length", bins)
+def length_histogram(features: DataFrame, bins: int = 50, weight_col: str | None = None) -> DataFrame:
+    return H.histogram(features, "length", bins, weight_col)
 
 
-def length_density(features: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
-    return H.kernel_density(features, "length", points, bins)
+def length_density(features: DataFrame, points: int = 200, bins: int = 50, weight_col: str | None = None) -> DataFrame:
+    return H.kernel_density(features, "length", points, bins, weight_col)
 
 
 def word_length_histogram(tokens: DataFrame, bins: int = 30) -> DataFrame:
@@ -138,16 +138,16 @@ def overview_report(df: DataFrame, text_col: str = "text", id_col: str = "row_id
     """The overview charts of a corpus as one long table (section, item,
     label, lo, hi, value).
 
-    Three sections read the token counts and three the per-text features,
-    each with different columns and filters, so Spark could not share one
-    shuffle between them.  Both tables are therefore checkpointed once
-    (written to the session's checkpoint folder, cutting their lineage),
+    Three sections read the token counts and three the number of texts of
+    each length and format, each with different columns and filters, so
+    Spark could not share one shuffle between them.  Both count tables are
+    therefore checkpointed once (written to the session's checkpoint folder, cutting their lineage),
     and every section reads the written copy: the corpus is tokenised and
     pattern-matched exactly once."""
     from postscope.plans.workspace import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    features = K.text_features(df, id_col, text_col).select(id_col, "length", "format_class").checkpoint()
+    features = K.text_features(df, id_col, text_col).groupBy("length", "format_class").agg(F.count("*").alias("texts")).checkpoint()
     counts = K.token_counts(K.post_tokens(df, id_col, text_col), id_col).checkpoint()
     null_s = F.lit(None).cast("string")
     null_d = F.lit(None).cast("double")
@@ -162,10 +162,10 @@ def overview_report(df: DataFrame, text_col: str = "text", id_col: str = "row_id
             value.cast("double").alias("value"),
         )
 
-    hist = length_histogram(features)
-    dens = length_density(features)
+    hist = length_histogram(features, weight_col="texts")
+    dens = length_density(features, weight_col="texts")
     top = K.top_tokens(counts, top_n)
-    fmt = K.format_distribution(features)
+    fmt = K.format_distribution(features, "texts")
     emo = K.top_emojis(counts, top_n)
     wl = word_length_histogram_from_counts(counts, 30)
     parts = [

@@ -110,7 +110,7 @@ def class_weights(train_rows: DataFrame, classes=(0, 1), label_col: str = "label
     kept = train_rows.where(F.col(label_col).isin(*classes))
     counts = kept.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("__n"))
     grid = spark.createDataFrame([(int(c),) for c in classes], "label int")
-    total = counts.agg(F.sum("__n").alias("N")).select("N").scalar()
+    total = F.sum("__n").over(Window.partitionBy())  # over one row a class
     return grid.join(counts, "label", "left").select(
         "label",
         F.coalesce("__n", F.lit(0)).cast("bigint").alias("n"),

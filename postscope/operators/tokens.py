@@ -127,10 +127,15 @@ def rare_tokens_by_group(counts: DataFrame, group_cols, k: int = 20) -> DataFram
     return ranked.where(F.col("rank") <= k).select(*group_cols, "rank", "token")
 
 
-def format_distribution(features: DataFrame) -> DataFrame:
-    """Valid texts per format class; always five rows, zeros included."""
+def format_distribution(features: DataFrame, weight_col: str | None = None) -> DataFrame:
+    """Valid texts per format class; always five rows, zeros included.
+    With ``weight_col`` a row stands for that many texts."""
+    weight = F.col(weight_col) if weight_col else F.lit(1)
     counts = features.agg(
-        *[F.count_if(F.col("format_class") == c).alias(f"f{i}") for i, c in enumerate(T.FORMAT_CLASSES)]
+        *[
+            F.coalesce(F.sum(F.when(F.col("format_class") == c, weight)), F.lit(0)).alias(f"f{i}")
+            for i, c in enumerate(T.FORMAT_CLASSES)
+        ]
     )
     entries = ", ".join(f"{i}, '{c}', f{i}" for i, c in enumerate(T.FORMAT_CLASSES))
     return counts.selectExpr(f"stack({len(T.FORMAT_CLASSES)}, {entries}) as (item, format, n)").select(

@@ -138,3 +138,25 @@ def test_augmented_run_reports_use_of_generated_texts(spark, data_root):
     jobs.train_augmented_classifier(spark, os.path.join(data_root, "sf0.001"))
     reports = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/postscope/train_augmented_classifier-*/evaluation_report")
     assert {r.use_generation for r in reports.collect()} == {1}
+
+
+def test_batch_predict_scores_every_valid_english_text(spark, data_root):
+    from postscope.functions.markers import is_present
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    posts = spark.read.parquet(os.path.join(data_dir, "posts.parquet")).where((F.col("language") == "en") & is_present("text"))
+    scored = jobs.batch_predict(spark, data_dir).cache()
+    assert rows_of_spark(scored.select("row_id")) == rows_of_spark(posts.select("row_id"))
+    texts = posts.select("row_id", "text").dropDuplicates(["row_id"])
+    per_text = scored.join(texts, "row_id").groupBy("text").agg(F.count_distinct("logits").alias("n"))
+    assert per_text.where("n > 1").isEmpty()
+
+
+def test_training_curve_measures_the_stopped_model(spark, data_root, small_split):
+    curve = training.training_curve(spark, os.path.join(data_root, "sf0.01"), iterations=(1, 4)).collect()
+    point = max(curve, key=lambda r: r.iteration)
+    kind, top_terms, params = M.CONFIGS[M.DEFAULT_CONFIG]
+    stopped = M.fit(small_split.train, kind, top_terms, **params | {"maxIter": point.iteration})
+    scored = M.score(stopped, small_split.validation)
+    direct = E.validation_metrics(scored.withColumn("checkpoint", F.lit(point.iteration))).first()
+    assert (point.eval_accuracy, point.eval_f1_macro) == pytest.approx((direct.accuracy, direct.f1_macro))
