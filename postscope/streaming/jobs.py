@@ -19,6 +19,7 @@ from postscope.functions.markers import is_present
 from postscope.operators import leaderboard as L
 from postscope.operators.prepare import clean_corpus
 from postscope.sources.report import REPORT_SCHEMA
+from postscope.sources.storage import is_single_file
 from postscope.streaming.sinks import append_with_batch_id, has_output, latest_per_key, run_until_caught_up
 
 POSTS_SCHEMA = (
@@ -30,12 +31,14 @@ EVENTS_SCHEMA = (
 )
 
 
-def _stream(spark: SparkSession, source: str, schema: str, max_files: int | None):
+#: Files that a micro-batch reads at most.  A backlog takes several batches.
+MAX_FILES = 1_000
+
+
+def _stream(spark: SparkSession, source: str, schema: str, max_files: int):
     """A file stream over a folder of Parquet files, or over one file."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if is_single_file(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
@@ -46,7 +49,7 @@ def _stream(spark: SparkSession, source: str, schema: str, max_files: int | None
 
 def stream_clean_corpus(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-    languages=("en", "ru", "fr", "de"), max_files: int | None = None,
+    languages=("en", "ru", "fr", "de"), max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Clean arriving export rows into one Parquet table partitioned by
     ``corpus`` (the language when listed, else null).  The file sink
@@ -73,7 +76,7 @@ def read_clean_corpus(spark: SparkSession, out_dir: str, language: str | None =
 
 
 def stream_language_label_counts(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Running row counts per (language, label) in the state store."""
     raw = _stream(spark, source, POSTS_SCHEMA, max_files)
@@ -94,7 +97,7 @@ PROFILE_COUNTS_SCHEMA = (
 
 
 def stream_profile_counts(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Running per-language size, length and markup counts in the state store."""
     raw = _stream(spark, source, POSTS_SCHEMA, max_files)
@@ -120,7 +123,7 @@ def stream_profile_counts(
 
 
 def stream_training_log(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Per run, the latest validation accuracy: the eval/accuracy row with
     the largest step, then the latest wall time, then the event file that
@@ -149,7 +152,7 @@ def stream_training_log(
 
 
 def stream_best_models(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, k: int = 12, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, k: int = 12, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Keep the best-k report rows current as report rows are appended.
 
