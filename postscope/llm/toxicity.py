@@ -62,7 +62,7 @@ def find_insults(texts: DataFrame) -> list[str]:
         .agg(F.count("*").alias("uses"), F.count_distinct("before").alias("contexts"))
         .filter(F.col("contexts") >= max(CONTEXTS, SHARE * toxic))
     )
-    elsewhere = used.filter("toxic = 0").join(typical.select("term"), "term", "left_semi").groupBy("term").agg(F.count("*").alias("clean_uses"))
+    elsewhere = used.filter("toxic = 0").groupBy("term").agg(F.count("*").alias("clean_uses"))
     rows = (
         typical.join(elsewhere, "term", "left")
         .filter(F.col("uses") * (clean + 1) >= LIFT * (toxic + 1) * (F.coalesce("clean_uses", F.lit(0)) + 1))
