@@ -21,12 +21,14 @@ from postscope.operators import leaderboard as _board
 from postscope.operators import metrics as _metrics
 from postscope.operators import prepare as _prepare
 from postscope.operators import profile as _profile
+from postscope.operators import review as _review
 from postscope.operators import sampling as _sampling
 from postscope.operators import sketches as _sketches
+from postscope.operators import thresholds as _thresholds
 from postscope.operators import tokens as _tokens
 from postscope.operators import training_logs as _logs
 from postscope.plans import training as _training
-from postscope.plans.workspace import run_folder
+from postscope.plans.workspace import checkpoint_root, run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
 from postscope.sources.tables import read_table, table_path
@@ -67,6 +69,23 @@ def language_label_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.language_label_lengths(_posts(spark, data_dir))
 
 
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _review.label_conflicts(_posts(spark, data_dir))
+
+
+def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _review.duplicate_posts(_posts(spark, data_dir))
+
+
+def misclassified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _review.misclassified_posts(read_table(spark, data_dir, "predictions"), _posts(spark, data_dir))
+
+
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return _thresholds.precision_recall_curve(read_table(spark, data_dir, "predictions"))
+
+
 # --- text profiling ---------------------------------------------------------------
 
 
@@ -355,6 +374,10 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training.evaluate_models(spark, data_dir)
 
 
+def dev_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.dev_evaluation(spark, data_dir)
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training.training_curve(spark, data_dir)
 

@@ -127,14 +127,15 @@ def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(_split(spark, data_dir, "model_sweep"))
 
 
-def evaluate_saved(split: Split, names, report_path: str, use_generation: int = 0) -> DataFrame:
-    """Reload each saved model by name, score the validation rows, and
-    append one report row per model to the report at ``report_path``.
-    The models are applied one after another to a single scan of the
-    validation rows, and all of them are measured in one grouped
-    aggregate."""
+def evaluate_saved(
+    split: Split, names, report_path: str, use_generation: int = 0, rows: DataFrame | None = None
+) -> DataFrame:
+    """Reload each saved model by name, score ``rows`` (default: the
+    validation rows), and append one report row per model to the report at
+    ``report_path``.  The models are applied one after another to a single
+    scan of the rows, and all of them are measured in one grouped aggregate."""
     names = list(names)
-    frame = split.validation.select("row_id", "text", "label")
+    frame = (split.validation if rows is None else rows).select("row_id", "text", "label")
     for i, name in enumerate(names):
         keep = frame.columns
         scored = M.score(M.load(split.models_dir, name), frame, keep=keep)
@@ -155,6 +156,15 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_saved(split, names, os.path.join(split.work, "evaluation_report"))
 
 
+def dev_evaluation(spark: SparkSession, data_dir: str, configs=(M.DEFAULT_CONFIG,)) -> DataFrame:
+    """Fit each configuration on the training rows and report how its saved
+    model does on the English rows of the development export."""
+    split = _split(spark, data_dir, "dev_evaluation")
+    names = sweep(split, configs).where(F.col("status") == "ok").select("run_name").collect()
+    dev = S.trainable(read_table(spark, data_dir, "dev_posts").where(F.col("language") == LANGUAGE))
+    return evaluate_saved(split, [r.run_name for r in names], os.path.join(split.work, "evaluation_report"), rows=dev)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model under its run name, reload it, and score the
     validation rows with both.  The reloaded model is applied to the

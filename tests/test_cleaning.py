@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postscope.operators import prepare
 from postscope.plans import jobs
+from postscope.plans.csv_cleaning import clean_csv
 from postscope.sources import corpus
 from postscope.sources import csv as csv_source
 
@@ -107,3 +108,25 @@ def test_ingest_numbers_rows_in_export_order(spark, sf_mid, scratch):
     assert sorted(key(r) for r in got_rows) == sorted(key(r) for r in want)
     for got_row, src in zip(got_rows, rows):
         assert got_row.id == src.id and got_row.file_name == src.file_name
+
+
+def test_csv_export_without_row_ids(spark, scratch):
+    # Made-up posts for the test, in an export that numbers no rows.
+    columns = "id string, file_name string, origin string, type string, split string, language string, text string, label int"
+    rows = [("a", "f", "o", "t", "s", lang, text, label) for lang, text, label in
+            [("en", 'two\nlines, "quoted"', 1), ("en", "NA", 0), ("xx", " padded ", 0), (None, None, None)]]
+    csv_source.write_quoted_csv(spark.createDataFrame(rows, columns).coalesce(1), os.path.join(scratch, "csv"))
+
+    def sizes(mode):
+        found = clean_csv(spark, os.path.join(scratch, "csv"), os.path.join(scratch, mode), mode, ["en", "ru"])
+        return {tuple(r) for r in found.collect()}
+
+    assert sizes("train") == {("train", "combined", 4, 2, 27), ("train", "en", 2, 1, 19)}
+    assert sizes("split") == {("split", "en_positive", 1, 1, 19), ("split", "en_negative", 1, 0, 0)}
+
+
+def test_csv_without_metadata_column_fails_before_writing(spark, scratch):
+    csv_source.write_quoted_csv(spark.createDataFrame([("x", 1)], "text string, label int"), os.path.join(scratch, "csv"))
+    with pytest.raises(ValueError, match="file_name"):
+        clean_csv(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
