@@ -20,7 +20,7 @@ from postscope.llm.components import connected_components
 from postscope.llm.shared import hand_over_texts, keep, summed
 from postscope.llm.text_bytes import shingle_sets, slices
 
-#: Cells of the n-gram count table, and the blocks in which tasks send it.
+#: Cells of the hash tables of n-grams and of ids, and the blocks in which tasks send it.
 CELLS, BLOCKS = 1 << 20, 16
 #: The first members of a list of documents that share an n-gram are all
 #: compared with each other; later ones are first compared with its head.
@@ -213,7 +213,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 similar.append(100 * shared >= percent * (len(p) + len(q) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    needed = texts.join(ids, "doc_id", "left_semi")
+    # Most texts are in no pair.  Hash cells of the ids, at most CELLS of them, sort those out before texts are shuffled.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    cells = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(cell).distinct()
+    needed = texts.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left_semi").drop("cell")
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
