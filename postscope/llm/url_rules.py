@@ -4,12 +4,14 @@ labelled pages show to be bad."""
 from __future__ import annotations
 
 import string
+from collections import defaultdict
+from functools import reduce
+from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAD = "label=bad"
+from postscope.llm.shared import keep
 
 
 def url_host(url: Column) -> Column:
@@ -44,23 +46,60 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(tokens), F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, min_rows: int = 10, min_support: float = 0.001, min_confidence: float = 0.8) -> DataFrame:
+def _enlarge(found: list) -> list:
+    """Combinations one token larger of which all parts are in ``found``, each
+    with the pages of its rarest part."""
+    pages = {tuple(row["tokens"]): row["total"] for row in found}
+    ends = defaultdict(list)
+    for tokens in sorted(pages):
+        ends[tokens[:-1]].append(tokens[-1])
+    larger = []
+    for start, last in ends.items():
+        for pair in combinations(last, 2):
+            tokens = (*start, *pair)
+            parts = [pages.get(part, 0) for part in combinations(tokens, len(tokens) - 1)]
+            if all(parts):
+                larger.append((list(tokens), min(parts)))
+    return larger
+
+
+def mine_rules(labelled: DataFrame, min_rows: int = 10, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations of which at least ``min_confidence`` of the pages are bad.
 
     ``labelled`` has ``url`` and ``bad`` (0 or 1; null teaches nothing).  A rule
-    needs at least ``min_rows`` bad pages and a share ``min_support`` of all.
+    needs at least ``min_rows`` bad pages, however many pages there are.
+    Combinations grow by one token at a time.  One that is a rule, or has the same
+    pages as a part of it, grows no further: what it would lead to blocks no other page.
+
     Returns ``tokens`` and ``rarest``, the token that fewest pages have, under which
     the rule is indexed.
     """
     rows = labelled.filter("bad is not null and url is not null")
-    label = F.when(F.col("bad") == 1, F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
-    baskets = rows.select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    support = min(max(min_support, min_rows / max(baskets.count(), 1)), 1.0)
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.filter(F.array_contains("consequent", BAD)).select("antecedent")
-    single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    tokens = rules.select(F.col("antecedent").alias("tokens"), F.explode("antecedent").alias("token")).join(single, "token")
-    return tokens.groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))
+    own = F.array_sort(url_tokens(F.col("url"))).alias("own")
+    urls = rows.groupBy(own).agg(F.count_if(F.col("bad") == 1).alias("bad"), F.count("*").alias("pages"))
+    urls = keep(urls.withColumn("id", F.monotonically_increasing_id()), "labelled-urls")
+    counts = [F.sum("bad").alias("bad"), F.sum("pages").alias("pages")]
+    uses = urls.select("id", "bad", "pages", F.explode("own").alias("token"))
+    single = uses.groupBy("token").agg(*counts).filter(F.col("bad") >= min_rows)
+    single = keep(single.withColumn("number", F.monotonically_increasing_id()), "url-tokens")
+    uses = uses.join(single.select("token", "number"), "token")
+    uses = uses.select("id", "bad", "pages", F.array("number").alias("tokens"), F.lit(None).cast("long").alias("least"))
+
+    enlarge = F.udf(_enlarge, "array<struct<tokens:array<bigint>,least:bigint>>", useArrow=True)
+    is_rule, rules = F.col("bad") / F.col("pages") >= min_confidence, []
+    while True:
+        uses = keep(uses, "url-combinations")
+        counted = uses.groupBy("tokens").agg(*counts, F.first("least").alias("least"))
+        counted = keep(counted.filter((F.col("bad") >= min_rows) & (F.col("least").isNull() | (F.col("pages") < F.col("least")))), "counted-combinations")
+        rules.append(counted.filter(is_rule).select("tokens"))
+        open_ = counted.filter(~is_rule).select("tokens", F.col("pages").alias("total"))
+        if open_.isEmpty():
+            break
+        found = uses.join(open_, "tokens").groupBy("id", "bad", "pages").agg(F.collect_list(F.struct("tokens", "total")).alias("found"))
+        uses = found.select("id", "bad", "pages", F.inline(enlarge("found")))
+    numbers = reduce(DataFrame.union, rules).select("tokens", F.explode("tokens").alias("number"))
+    named = numbers.join(single.select("number", "token", "pages"), "number").groupBy("tokens")
+    return named.agg(F.collect_list("token").alias("names"), F.min_by("token", F.struct("pages", "token")).alias("rarest")).select(F.col("names").alias("tokens"), "rarest")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from postscope.llm.chat import escape, format_chats, read_chats, unescape
 from postscope.llm.inner_products import highest_products
 from postscope.llm.nearest_vectors import nearest_vectors
-from postscope.llm.url_rules import judge_urls
+from postscope.llm.url_rules import judge_urls, matching_urls, mine_rules, url_tokens
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -96,3 +99,31 @@ def test_url_rules(spark):
     assert [tuple(r)[1:] for r in got] == list(cases.values())
     nothing = spark.createDataFrame([], "url string, bad int")
     assert judge_urls(pages, nothing, {}).filter("verdict = 'allow'").count() == len(cases)
+
+
+def test_a_bad_host_is_found_among_many_pages(spark):
+    host = F.expr("case when id < 10 then 'bets' when id < 19 then 'few' else concat('news', id % 50) end")
+    labelled = spark.range(20_000).select(F.concat(F.lit("http://"), host, F.lit(".com/a/"), "id").alias("url"), (F.col("id") < 19).cast("int").alias("bad"))
+    pages = spark.createDataFrame([("http://bets.com/b",), ("http://few.com/b",), ("http://news1.com/a/1",)], "url string")
+    assert [r.url for r in matching_urls(pages, mine_rules(labelled)).collect()] == ["http://bets.com/b"]
+
+
+def test_mined_rules_block_what_all_combinations_block(spark):
+    rng = random.Random(4)
+    labelled = []
+    for _ in range(400):
+        a, b, c, d = (rng.choice("xyz") for _ in range(4))
+        labelled.append((f"http://{a}.com/{b}/k{c}?q{d}=1", int(rng.random() < (0.95 if (a, b) == ("x", "y") or (b, c, d) == ("z", "x", "x") else 0.3))))
+    urls = sorted({url for url, _ in labelled} | {"http://x.org/y", "http://w.com/z/kx?qx=1", "http://w.com/z/kx"})
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    own = {r.url: frozenset(r.own) for r in pages.select("url", url_tokens(F.col("url")).alias("own")).collect()}
+    total, bad = Counter(), Counter()
+    for url, label in labelled:
+        for size in range(1, len(own[url]) + 1):
+            for tokens in combinations(sorted(own[url]), size):
+                total[tokens] += 1
+                bad[tokens] += label
+    rules = [set(tokens) for tokens, n in bad.items() if n >= 5 and n / total[tokens] >= 0.8]
+    want = {url for url in urls if any(rule <= own[url] for rule in rules)}
+    got = {r.url for r in matching_urls(pages, mine_rules(spark.createDataFrame(labelled, "url string, bad int"), min_rows=5)).collect()}
+    assert got == want and 0 < len(want) < len(urls)
