@@ -2,8 +2,9 @@
 
 Groups are laid out by a hash of their text.  The smallest shard capacity with
 which that line fits into the shards is found by binary search, each try
-filling shards greedily.  The driver never sees the groups: it starts from
-sums over wide hash ranges and splits further only those in which a cut may lie.
+filling shards greedily.  Groups above a fair share are taken out of the line
+before.  The driver never sees all groups: it starts from sums over wide hash
+ranges and splits further only those in which a cut or such a group may lie.
 """
 
 from __future__ import annotations
@@ -63,9 +64,24 @@ def _split(rows: DataFrame, wide: list[Range]) -> list[Range]:
     return [Range(r.part << step, step, r["size"], r.first == r.last) for r in parts.collect()]
 
 
-def _shard_starts(rows: DataFrame, shards: int) -> list[int]:
+def _large_groups(rows: DataFrame, shards: int) -> tuple[list[Range], list[Range]]:
+    """Groups larger than a fair share of what they leave to the other shards,
+    and the ranges of all other groups."""
+    large, ranges = [], _split(rows, [Range(0, KEY_BITS, 0, False)])
+    while True:
+        ranges.sort(key=lambda r: r.size)
+        share = sum(r.size for r in ranges) / (shards - len(large))
+        if not ranges or ranges[-1].size <= share:
+            return large, ranges
+        if ranges[-1].single:
+            large.append(ranges.pop())
+            continue
+        wide = [r for r in ranges if r.size > share and r.bits == ranges[-1].bits and not r.single]
+        ranges = [r for r in ranges if r not in wide] + _split(rows, wide)
+
+
+def _shard_starts(rows: DataFrame, ranges: list[Range], shards: int) -> list[int]:
     """The key at which each shard but the first starts."""
-    ranges = _split(rows, [Range(0, KEY_BITS, 0, False)])
     while True:
         ranges.sort()
         # The capacity sought lies between these two, and so do its cuts.
@@ -90,8 +106,9 @@ def shard_documents(documents: DataFrame, shards: int = 8, rows_per_count: int =
 
     A row's size is the UTF-8 bytes of its text (null: none) plus 1.  Rows of
     equal text stay together; null texts are a group too.  Shards are as equal in
-    size as an order of whole groups allows: one group larger than a fair
-    share fills a shard of its own and is not split.
+    size as an order of whole groups allows.  A group larger than a fair share is
+    not split: it gets a shard of its own, one of the last, and the other
+    groups share the other shards.
 
     Returns ``doc_id``, ``size``, ``text_crc32`` (null for null), ``shard`` and
     ``slot``, the row's number within its shard from 0.  Repeated rows each
@@ -101,7 +118,10 @@ def shard_documents(documents: DataFrame, shards: int = 8, rows_per_count: int =
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = documents.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), key.alias("key"))
     rows = keep(rows, "document-keys")
-    shard = sum((F.col("key") >= start).cast("int") for start in _shard_starts(rows, shards)) + F.lit(0)
+    large, ranges = _large_groups(rows, shards)
+    shard = sum((F.col("key") >= start).cast("int") for start in _shard_starts(rows, ranges, shards - len(large))) + F.lit(0)
+    for number, group in enumerate(large, shards - len(large)):
+        shard = F.when(F.shiftright("key", group.bits) == group.low >> group.bits, number).otherwise(shard)
 
     # Rows are numbered in parts dealt by id, each after the rows of the parts before.
     parts = max(rows.count() // (shards * rows_per_count), 1)

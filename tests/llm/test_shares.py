@@ -53,6 +53,21 @@ def test_shards_are_whole_and_as_small_as_possible(spark):
     assert fits(line, 5, largest) and not fits(line, 5, largest - 1)
 
 
+def test_large_groups_leave_the_other_shards_to_the_others(spark):
+    for large in ({"a" * 99: 100}, {"a" * 99: 100, "b" * 99: 40}, {"a" * 99: 100, "b" * 99: 100, "c" * 99: 100}):
+        texts = [text for text, n in large.items() for _ in range(n)] + [f"{i:09}" for i in range(2000)]
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        sizes, shard_of = Counter(), defaultdict(set)
+        for r in shard_documents(df, shards=8).collect():
+            sizes[r.shard] += r["size"]
+            shard_of[texts[r.doc_id]].add(r.shard)
+        own = {s for text in large for s in shard_of[text]}
+        assert sorted(sizes) == list(range(8)) and len(own) == len(large)
+        assert sorted(sizes[s] for s in own) == sorted(100 * n for n in large.values())
+        others = [size for s, size in sizes.items() if s not in own]
+        assert sum(others) == 20_000 and max(others) - min(others) <= 100
+
+
 def test_sharding_an_empty_table(spark):
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
