@@ -1,7 +1,7 @@
 """Toxicity scores from gradient-boosted trees over a few dense text features.
 
-Insults are learned, not listed: word beginnings that toxic texts use in many
-different contexts and clean texts hardly ever.
+Insults are learned, not listed: words and word beginnings that toxic texts use
+in many different contexts and clean texts hardly ever.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from postscope.llm.text_bytes import IS_SPACE, LOWER, cuts, text_bytes
 
 FEATURES = ["insults", "insult_density", "hidden_insults", "near_second_person", "capitals", "punctuation", "exclamations", "obfuscation"]
 SECOND_PERSON = "you|your|yours|u|ur|du|dich|dir|dein|deine|ihr|tu|te|toi|ton|ta|tes|vous|votre|ti|tus|usted|ustedes"
-#: Word beginnings of these lengths are candidates, besides whole words.
+#: Word beginnings of these lengths are candidates, besides whole words.  A
+#: shorter insult counts only as a whole word: too many others begin like it.
 STEMS = (4, 5)
 #: An insult occurs in this share of the toxic texts at least, after so many
 #: different words, and this many times as often as in clean ones.
@@ -47,14 +48,19 @@ class ToxicityModel(NamedTuple):
     base: float
 
 
+def _begins(insult: str, word: str) -> bool:
+    """Whether ``insult`` is found in all words that begin with ``word``."""
+    return len(insult) >= min(STEMS) and word.startswith(insult)
+
+
 def find_insults(texts: DataFrame) -> list[str]:
-    """Word beginnings typical of the toxic rows of (``text``, ``toxic``).
+    """Words and word beginnings typical of the toxic rows of (``text``, ``toxic``).
     Contexts are counted, not uses, so copies of one toxic text prove nothing."""
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
     terms = F.array_distinct(F.array("p.word", *[F.substring("p.word", 1, n) for n in STEMS]))
     used = texts.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.before", F.explode(terms).alias("term"))
-    used = used.filter(F.length("term") >= min(STEMS))
+    used = used.filter("term != ''")
     toxic, clean = (texts.filter(F.col("toxic") == label).count() for label in (1, 0))
     typical = (
         used.filter("toxic = 1")
@@ -70,47 +76,56 @@ def find_insults(texts: DataFrame) -> list[str]:
     )
     insults: list[str] = []
     for row in sorted(rows, key=lambda r: (-r.contexts, -len(r.term), r.term)):
-        if not any(row.term.startswith(x) or x.startswith(row.term) for x in insults):
+        if not any(_begins(x, row.term) or _begins(row.term, x) for x in insults):
             insults.append(row.term)
     return insults
 
 
 def dense_features(text: Column, insults: list[str]) -> Column:
     """An array with one number for each of FEATURES.  Null and empty texts get zeros."""
-    either = "|".join(map(re.escape, insults)) or r"[^\s\S]"
+    whole = [x for x in insults if len(x) < min(STEMS)]
+    either = "|".join(re.escape(x) + (r"(?:$|[^\pL])" if x in whole else "") for x in insults) or r"[^\s\S]"
     insult = rf"(?i)(?:^|[^\pL])(?:{either})"
     near = rf"(?i)(?:^|[^\pL])(?:(?:{SECOND_PERSON})(?:[^\pL]+\pL+){{0,3}}[^\pL]+(?:{either})|(?:{either})\pL*(?:[^\pL]+\pL+){{0,3}}[^\pL]+(?:{SECOND_PERSON})(?:$|[^\pL]))"
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
-        parts = [_describe(texts.slice(*cut), insult, near) for cut in cuts(texts)]
+        parts = [_describe(texts.slice(*cut), insult, near, bool(whole)) for cut in cuts(texts)]
         table = np.concatenate(parts) if parts else np.zeros((0, len(FEATURES)))
         return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
 
     return describe(F.coalesce(text, F.lit("")))
 
 
-def _describe(texts: pa.Array, insult: str, near: str) -> np.ndarray:
+def _describe(texts: pa.Array, insult: str, near: str, whole: bool) -> np.ndarray:
     raw, bounds = text_bytes(texts)
 
     def count(flags: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
+    def apart(among: pa.Array) -> pa.Array:
+        """Two spaces between words: a whole word takes one on each side, and the next word needs its own."""
+        return pc.replace_substring_regex(among, r"[^\pL]+", "  ") if whole else among
+
     def found(pattern: str, among: pa.Array) -> np.ndarray:
         return pc.count_substring_regex(among, pattern).to_numpy(zero_copy_only=False).astype(float)
 
     space = IS_SPACE[raw]
     words = count(np.diff(space.astype(np.int8), prepend=1) == -1) + 1.0
     size = np.diff(bounds) + 1.0
-    plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(_PLAIN[raw]))
-    open_hits, hits = found(insult, texts), found(insult, plain)
+    letter, letters = ((raw | 32) >= 97) & ((raw | 32) <= 122), _PLAIN[raw]
+    if whole:  # an exclamation mark after a whole word is no letter of it
+        inside = np.append(letter[1:], False)
+        inside[bounds[1:] - 1] = False
+        letters[(raw == 33) & ~inside[: len(raw)]] = 32
+    plain = apart(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)))
+    open_hits, hits = found(insult, apart(texts)), found(insult, plain)
     close = np.zeros(len(texts))
     if (some := np.flatnonzero(hits)).size:
         close[some] = found(near, plain.take(pa.array(some)))
     marks = _IS_MARK[raw]
     inner = np.zeros(len(raw), bool)
     disguise = (_PLAIN != LOWER)[raw]
-    letter = ((raw | 32) >= 97) & ((raw | 32) <= 122)
     inner[1:-1] = disguise[1:-1] & letter[:-2] & letter[2:]
     return np.stack(
         [hits, hits / words, np.maximum(hits - open_hits, 0), close, count(_IS_UPPER[raw]) / size, count(marks) / size, count(raw == 33) / size, count(inner) / words],

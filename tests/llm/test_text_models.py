@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from postscope.llm.language import detect_language, fit_languages
-from postscope.llm.toxicity import fit_toxicity, score_toxicity
+from postscope.llm.toxicity import dense_features, find_insults, fit_toxicity, score_toxicity
 
 SYLLABLES = {"aa": "ba ko mi tu la".split(), "bb": "schr ung eit lich ver".split(), "cc": "ção nha é ões à".split()}
 
@@ -58,3 +58,13 @@ def test_toxicity_with_one_class_or_none(spark):
     for labels, score in (([], 0.0), ([(1, 0), (2, None)], 0.0), ([(1, 1)], 1.0)):
         model = fit_toxicity(df, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert [r.score for r in score_toxicity(df, model).collect()] == [score, score]
+
+
+def test_short_insults_are_found_as_whole_words(spark):
+    rng = random.Random(3)
+    # "zgu" is an insult made up for the test; "zguard" is a harmless word.
+    rows = [(" ".join([*rng.choices(["sun", "tree", "river", "cloud", "stone", "is", "a"], k=8), "zgu" if i % 2 else "zguard", "end"]), i % 2) for i in range(400)]
+    assert find_insults(spark.createDataFrame(rows, "text string, toxic int")) == ["zgu"]
+    texts = spark.createDataFrame([("zgu zgu, Zgu!",), ("zguard, you",), ("you zgu",), ("zgu you plembos",)], "text string")
+    got = [r.found for r in texts.select(dense_features(F.col("text"), ["zgu", "plembo"]).alias("found")).collect()]
+    assert [(x[0], x[3]) for x in got] == [(3, 0), (0, 0), (1, 1), (2, 1)]
