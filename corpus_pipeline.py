@@ -1,5 +1,5 @@
 """Turn raw documents into training input: drop toxic texts and texts without
-a clear language, keep one of each group of near duplicates, mix the sources
+a language, keep one of each group of near duplicates, mix the sources
 to their weights, and encode the result."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.llm.language import detect_language, fit_languages
+from postscope.llm.language import UNKNOWN, detect_language, fit_languages
 from postscope.llm.mixing import take_mix, word_count
 from postscope.llm.near_duplicates import near_duplicates
 from postscope.llm.queries import encode_documents
@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which one language makes up at least 40%.  Texts without letters go."""
+    """Documents in any language or mixture of languages.  Texts without letters go."""
     found = detect_language(F.col("text"), fit_languages(docs), docs)
-    return docs.filter(found["score"] >= 0.4)
+    return docs.filter(found["lang"] != UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_unknown_language
 from postscope.llm.language import detect_language, fit_languages
 from postscope.llm.toxicity import dense_features, find_insults, fit_toxicity, score_toxicity
 
@@ -34,6 +35,15 @@ def test_language_without_training_rows(spark):
     assert df.select(detect_language(F.col("text"), fit_languages(df), df).alias("x")).first().x.lang == "und"
 
 
+def test_mixtures_of_languages_are_kept(spark):
+    rng = random.Random(4)
+    rows = [(sentence(rng, lang), lang) for lang in SYLLABLES for _ in range(40)]
+    leaflet, short = " ".join(sentence(rng, lang, 40) for lang in SYLLABLES), "ba"
+    docs = spark.createDataFrame(rows + [(leaflet, None), (short, None), ("12 34 !?", None), (None, None)], "text string, lang string")
+    kept = drop_unknown_language(spark, docs, "").filter("lang is null").collect()
+    assert {r.text for r in kept} == {leaflet, short}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     insults = ["grobnik", "schlurfo", "plembo"]  # made up for the test
