@@ -8,6 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.llm.centroids import cluster_vectors
+from postscope.llm.fingerprints import similar_fingerprints
 from postscope.llm.inner_products import highest_products
 from postscope.llm.language import detect_language, fit_languages
 from postscope.llm.mixing import mix_sources, word_count
@@ -83,6 +85,18 @@ def highest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among sixteen, after three moves of the centroids."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3, scale=64, width=64, seed=1)
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of 3-word shingles differ in at most three bits."""
+    found = similar_fingerprints(read_table(spark, data_dir, "documents"), width=3, radius=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of nearly equal bytes; equal texts share a shard."""
     sharded = shard_documents(read_table(spark, data_dir, "documents"), shards=8)
