@@ -120,11 +120,16 @@ def classification_report(predicted: DataFrame, group_col: str = "checkpoint") -
 
 
 def validation_metrics(predicted: DataFrame, group_col: str = "checkpoint") -> DataFrame:
-    """The metric set logged during training.  It passes predictions as
-    the truth, so its precision is TP over rows labelled 1 and its recall
+    """The metric set logged during training, for each group of scored rows."""
+    return logged_metrics(confusion_counts(predicted, [group_col]), group_col)
+
+
+def logged_metrics(counts: DataFrame, group_col: str) -> DataFrame:
+    """The metric set logged during training, from confusion counts.  It passes
+    predictions as the truth, so its precision is TP over rows labelled 1 and its recall
     TP over rows predicted 1 (the reverse of ``classification_report``);
     both are kept so logged curves stay comparable with earlier runs."""
-    m = _class_metrics(confusion_counts(predicted, [group_col]))
+    m = _class_metrics(counts)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     k = F.col("has0").cast("int") + F.col("has1").cast("int")
     macro = (F.when(F.col("has0"), F.col("f0")).otherwise(0.0) + F.when(F.col("has1"), F.col("f1")).otherwise(0.0)) / k
@@ -139,6 +144,17 @@ def validation_metrics(predicted: DataFrame, group_col: str = "checkpoint") -> D
     )
 
 
+def class_one_metrics(counts: DataFrame, *keys: str) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of class 1, from confusion counts."""
+    return _class_metrics(counts).select(
+        *keys,
+        F.col("rows").alias("n_rows"),
+        F.col("s1").alias("n_positive"),
+        _ratio(F.col("correct"), F.col("rows")).alias("accuracy"),
+        F.col("p1").alias("label_1_precision"), F.col("r1").alias("label_1_recall"), F.col("f1").alias("label_1_f1"),
+    )
+
+
 def mean_cross_entropy(scored: DataFrame, group_col: str = "checkpoint", w0: float = 1.0, w1: float = 1.0) -> DataFrame:
     """Class-weighted mean cross-entropy of the logits per group."""
     w = F.when(F.col("label") == 0, F.lit(float(w0))).when(F.col("label") == 1, F.lit(float(w1)))

@@ -378,6 +378,18 @@ def dev_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training.dev_evaluation(spark, data_dir)
 
 
+def generation_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.generation_experiment(spark, data_dir)
+
+
+def multilingual_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.multilingual_evaluation(spark, data_dir)
+
+
+def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training.cross_validated_scores(spark, data_dir)
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training.training_curve(spark, data_dir)
 
