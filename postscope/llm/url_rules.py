@@ -4,10 +4,8 @@ labelled pages show to be bad."""
 from __future__ import annotations
 
 import string
-from collections import defaultdict
-from functools import reduce
-from itertools import combinations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,68 +44,56 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(tokens), F.array().cast("array<string>"))
 
 
-def _enlarge(found: list) -> list:
-    """Combinations one token larger of which all parts are in ``found``, each
-    with the pages of its rarest part."""
-    pages = {tuple(row["tokens"]): row["total"] for row in found}
-    ends = defaultdict(list)
-    for tokens in sorted(pages):
-        ends[tokens[:-1]].append(tokens[-1])
-    larger = []
-    for start, last in ends.items():
-        for pair in combinations(last, 2):
-            tokens = (*start, *pair)
-            parts = [pages.get(part, 0) for part in combinations(tokens, len(tokens) - 1)]
-            if all(parts):
-                larger.append((list(tokens), min(parts)))
-    return larger
+def _items(urls: DataFrame, min_rows: int) -> DataFrame:
+    """The tokens of at least ``min_rows`` bad pages.  Tokens that always occur together
+    share an ``item``, so that they don't multiply the combinations."""
+    places = [F.bit_xor(F.xxhash64(F.lit(k), "own")).alias(f"place_{k}") for k in range(2)]
+    uses = urls.select("own", "bad", "pages", F.explode("own").alias("token")).groupBy("token")
+    tokens = uses.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"), *places).filter(F.col("bad") >= min_rows)
+    alike = tokens.groupBy("place_0", "place_1", "pages").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return keep(alike.select("item", "pages", "tokens", F.explode("tokens").alias("token")), "url-items")
 
 
 def mine_rules(labelled: DataFrame, min_rows: int = 10, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations of which at least ``min_confidence`` of the pages are bad.
 
     ``labelled`` has ``url`` and ``bad`` (0 or 1; null teaches nothing).  A rule
-    needs at least ``min_rows`` bad pages, however many pages there are.
-    Combinations grow by one token at a time.  One that is a rule, or has the same
-    pages as a part of it, grows no further: what it would lead to blocks no other page.
+    needs at least ``min_rows`` bad pages, however many pages there are.  FP-growth
+    finds the combinations in the bad pages; the other pages are then looked up
+    for each.  Rules that hold another rule with one part fewer are left out.
 
-    Returns ``tokens`` and ``rarest``, the token that fewest pages have, under which
-    the rule is indexed.
+    Returns ``parts``, each a list of tokens of which a page must have one, and
+    ``rarest``, a token of the part that fewest pages have, under which the rule is indexed.
     """
-    rows = labelled.filter("bad is not null and url is not null")
-    own = F.array_sort(url_tokens(F.col("url"))).alias("own")
-    urls = rows.groupBy(own).agg(F.count_if(F.col("bad") == 1).alias("bad"), F.count("*").alias("pages"))
-    urls = keep(urls.withColumn("id", F.monotonically_increasing_id()), "labelled-urls")
-    counts = [F.sum("bad").alias("bad"), F.sum("pages").alias("pages")]
-    uses = urls.select("id", "bad", "pages", F.explode("own").alias("token"))
-    single = uses.groupBy("token").agg(*counts).filter(F.col("bad") >= min_rows)
-    single = keep(single.withColumn("number", F.monotonically_increasing_id()), "url-tokens")
-    uses = uses.join(single.select("token", "number"), "token")
-    uses = uses.select("id", "bad", "pages", F.array("number").alias("tokens"), F.lit(None).cast("long").alias("least"))
-
-    enlarge = F.udf(_enlarge, "array<struct<tokens:array<bigint>,least:bigint>>", useArrow=True)
-    is_rule, rules = F.col("bad") / F.col("pages") >= min_confidence, []
-    while True:
-        uses = keep(uses, "url-combinations")
-        counted = uses.groupBy("tokens").agg(*counts, F.first("least").alias("least"))
-        counted = keep(counted.filter((F.col("bad") >= min_rows) & (F.col("least").isNull() | (F.col("pages") < F.col("least")))), "counted-combinations")
-        rules.append(counted.filter(is_rule).select("tokens"))
-        open_ = counted.filter(~is_rule).select("tokens", F.col("pages").alias("total"))
-        if open_.isEmpty():
-            break
-        found = uses.join(open_, "tokens").groupBy("id", "bad", "pages").agg(F.collect_list(F.struct("tokens", "total")).alias("found"))
-        uses = found.select("id", "bad", "pages", F.inline(enlarge("found")))
-    numbers = reduce(DataFrame.union, rules).select("tokens", F.explode("tokens").alias("number"))
-    named = numbers.join(single.select("number", "token", "pages"), "number").groupBy("tokens")
-    return named.agg(F.collect_list("token").alias("names"), F.min_by("token", F.struct("pages", "token")).alias("rarest")).select(F.col("names").alias("tokens"), "rarest")
+    rows = labelled.filter("bad is not null and url is not null").select(F.array_sort(url_tokens(F.col("url"))).alias("own"), (F.col("bad") == 1).alias("bad"))
+    urls = keep(rows.groupBy("own").agg(F.count_if("bad").alias("bad"), F.count("*").alias("pages")), "labelled-urls")
+    items = _items(urls, min_rows)
+    uses = urls.select("own", "bad", "pages", F.explode("own").alias("token")).join(items.select("token", "item"), "token")
+    baskets = keep(uses.groupBy("own", "bad", "pages").agg(F.collect_set("item").alias("items")), "url-baskets")
+
+    bad = keep(rows.filter("bad").join(baskets.filter("bad > 0").select("own", "items"), "own").select("items"), "bad-baskets")
+    support = (min_rows - 0.5) / max(bad.count(), min_rows)
+    found = keep(FPGrowth(minSupport=support).fit(bad).freqItemsets.withColumn("items", F.array_sort("items")), "url-combinations")
+    named = items.select("item", "pages", "tokens").distinct()
+    parts = found.select("items", "freq", F.explode("items").alias("item")).join(named, "item").groupBy("items", "freq")
+    indexed = keep(parts.agg(F.min_by("item", F.struct("pages", "item")).alias("rarest"), F.collect_list("tokens").alias("parts")), "indexed-combinations")
+
+    fine = baskets.filter("pages > bad").select("items", (F.col("pages") - F.col("bad")).alias("fine"), F.explode("items").alias("rarest"))
+    met = fine.withColumnRenamed("items", "own").join(indexed, "rarest").filter(F.size(F.array_except("items", "own")) == 0)
+    judged = indexed.join(met.groupBy("items").agg(F.sum("fine").alias("fine")), "items", "left")
+    rules = keep(judged.filter(F.col("freq") >= min_confidence * (F.col("freq") + F.coalesce("fine", F.lit(0)))), "url-rules")
+    smaller = F.explode(F.transform("items", lambda x: F.array_remove("items", x))).alias("part")
+    longer = rules.select("items", smaller).join(rules.select(F.col("items").alias("part")), "part", "left_semi").select("items")
+    indexes = named.select(F.col("item").alias("rarest"), F.explode("tokens").alias("token"))
+    return rules.join(longer, "items", "left_anti").join(indexes, "rarest").select("parts", F.col("token").alias("rarest"))
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``url`` values that have all tokens of some mined rule,
-    looked up by the rule's rarest token."""
+    """The distinct ``url`` values that have a token of every part of some mined
+    rule, looked up by the rule's rarest part."""
     tokens = urls.filter("url is not null").select("url", url_tokens(F.col("url")).alias("own")).distinct()
     looked_up = tokens.select("url", "own", F.explode("own").alias("rarest")).join(rules, "rarest")
-    return looked_up.filter(F.size(F.array_except("tokens", "own")) == 0).select("url").distinct()
+    return looked_up.filter(F.forall("parts", lambda part: F.arrays_overlap(part, F.col("own")))).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:

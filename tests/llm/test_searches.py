@@ -127,3 +127,11 @@ def test_mined_rules_block_what_all_combinations_block(spark):
     want = {url for url in urls if any(rule <= own[url] for rule in rules)}
     got = {r.url for r in matching_urls(pages, mine_rules(spark.createDataFrame(labelled, "url string, bad int"), min_rows=5)).collect()}
     assert got == want and 0 < len(want) < len(urls)
+
+
+def test_rules_of_urls_with_many_optional_keys(spark):
+    rng = random.Random(7)
+    labelled = [(f"http://shop{i % 2}.com/?{'&'.join(f'{k}=1' for k in 'abcdefghijklmnopqr' if rng.random() < 0.5)}", i % 2) for i in range(200)]
+    rules = mine_rules(spark.createDataFrame(labelled, "url string, bad int"))
+    pages = spark.createDataFrame([("http://shop1.com/",), ("http://shop0.com/?a=1",)], "url string")
+    assert [r.url for r in matching_urls(pages, rules).collect()] == ["http://shop1.com/"]
