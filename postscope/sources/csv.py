@@ -5,19 +5,21 @@ quotes.  Writing quotes every field and keeps surrounding blanks (Spark's
 writer trims them by default); reading declares the schema, parses
 multi-line records, and turns exact missing-value markers into nulls.
 
-A multi-line CSV file cannot be split between tasks, so an export should
-be many files (one per writer task, as Spark writes it); each file is then
-one read task.  Jobs that read an export more than once should land it as
-Parquet first.
+Files of up to ``spark.sql.files.maxPartitionBytes`` are one read task each.
+Larger ones are read by many tasks, part by part (see ``csv_parts``).  Jobs that
+read an export more than once should land it as Parquet first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from postscope.functions.markers import missing_to_null
+from postscope.sources.csv_parts import csv_records
 
 RAW_POSTS_SCHEMA = (
     "row_id bigint, id string, file_name string, origin string, type string, split string, "
@@ -40,22 +42,44 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: str | StructType = RAW_POSTS_SCHEMA) -> DataFrame:
+_QUOTED = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+
+
+def has_large_files(spark: SparkSession, path: str) -> bool:
+    """True if a file at ``path`` is larger than what one task should read."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    most = spark.sql("SET spark.sql.files.maxPartitionBytes").first().value
+    return (largest or 0) > _bytes(most)
+
+
+def _bytes(size: str) -> int:
+    """Spark's notation of sizes, such as 134217728b or 128m."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: str | StructType = RAW_POSTS_SCHEMA, in_parts: bool | None = None
+) -> DataFrame:
     """Read a headed CSV export with a declared schema; string fields that
-    are exactly a missing-value marker become null."""
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    are exactly a missing-value marker become null.
+
+    ``in_parts`` lets many tasks read one file (default: if a file is too large for one)."""
+    if has_large_files(spark, path) if in_parts is None else in_parts:
+        return _parsed(csv_records(spark, path), schema)
+    return _without_markers(spark.read.schema(schema).options(header=True, encoding="UTF-8", **_QUOTED).csv(path))
+
+
+def _parsed(records: DataFrame, schema: str | StructType, *keep: str) -> DataFrame:
+    if isinstance(schema, StructType):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return _without_markers(records.select(*keep, F.from_csv("record", schema, _QUOTED).alias("fields")).select(*keep, "fields.*"), keep)
+
+
+def _without_markers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         *[
-            missing_to_null(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            missing_to_null(f"`{f.name}`").alias(f.name) if isinstance(f.dataType, StringType) and f.name not in keep else F.col(f"`{f.name}`")
             for f in raw.schema.fields
         ]
     )
@@ -81,23 +105,16 @@ def ingest_raw_csv(spark: SparkSession, path: str, schema: str, out_path: str, i
     0, 1, ... in export order (files by name, then lines within a file).
 
     Order-dependent jobs (first occurrences, prefix samples, dense indexes)
-    need that key.  A multi-line CSV file is read by one task, in order, so
-    a row's ordinal within its file follows its read position; files are
-    then offset by the running row counts of the files before them (a
-    table with one row per file), with no global sort."""
-    from pyspark.sql import Window
-
-    raw = read_raw_csv(spark, path, schema).select(
-        "*", F.input_file_name().alias("__file"), F.monotonically_increasing_id().alias("__pos")
-    )
-    within = Window.partitionBy("__file").orderBy("__pos")
-    ordered = raw.withColumn("__ord", F.row_number().over(within) - 1)
-    files = raw.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    numbered = ordered.join(offsets, "__file").select(
-        (F.col("__off") + F.col("__ord")).cast("bigint").alias(id_col),
-        *[c for c in raw.columns if not c.startswith("__")],
-    )
+    need that key.  Rows are numbered within each part of a file, and parts are
+    offset by the rows of the parts before them (a table with one row a
+    part), so no task sorts more than one part."""
+    place = ("__file", "__part", "__ordinal")
+    records = csv_records(spark, path).toDF(*place, "record")
+    before = Window.orderBy("__file", "__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = records.groupBy("__file", "__part").agg(F.count("*").alias("__n"))
+    offsets = parts.select("__file", "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy("__file", "__part").orderBy("__ordinal")) - 1
+    rows = _parsed(records.withColumn("__ordinal", within).join(offsets, ["__file", "__part"]), schema, "__ordinal", "__offset")
+    numbered = rows.select((F.col("__offset") + F.col("__ordinal")).cast("bigint").alias(id_col), *rows.columns[2:])
     numbered.write.parquet(out_path)
     return spark.read.parquet(out_path)

@@ -2,6 +2,7 @@
 exactly their language's rows, and a missing metadata column fails early."""
 
 import os
+import random
 
 import pytest
 from conftest import assert_same_rows, rows_of_spark
@@ -12,6 +13,7 @@ from postscope.plans import jobs
 from postscope.plans.csv_cleaning import clean_csv
 from postscope.sources import corpus
 from postscope.sources import csv as csv_source
+from postscope.sources.csv_parts import csv_records
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -130,3 +132,35 @@ def test_csv_without_metadata_column_fails_before_writing(spark, scratch):
     with pytest.raises(ValueError, match="file_name"):
         clean_csv(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "out"))
     assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+def _odd_rows(n: int) -> list[tuple]:
+    """Made-up rows whose texts hold quotes, commas and line breaks of every kind, some over many lines."""
+    rng = random.Random(n)
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\u2028", " ", "word", "Wörter", "\\", "😀", "\n\n", "NA"]
+    texts = ["".join(rng.choices(pieces, k=rng.choice([0, 1, 5, 40]))) for _ in range(n)]
+    texts[n // 2] = "a long text,\n" * 3_000
+    return [(i, text, rng.choice([None, "", "x", "NA", '"'])) for i, text in enumerate(texts)]
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    schema = "row_id bigint, text string, note string"
+    rows = _odd_rows(2_000)
+    path = os.path.join(scratch, "csv")
+    csv_source.write_quoted_csv(spark.createDataFrame(rows, schema).coalesce(1), path)
+    with open(os.path.join(scratch, "windows.csv"), "wb") as file:  # another writer's line ends, an empty line, no last line end
+        file.write(b'row_id,text,note\r\n1,"a\r\nb",\r\n\r\n2,plain,"x ""y"""\r\n3,"",z')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = csv_source.read_raw_csv(spark, path, schema, in_parts=False).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert csv_source.has_large_files(spark, path)
+        parts = csv_records(spark, path)
+        assert parts.select("part").distinct().count() > 10
+        assert sorted(csv_source.read_raw_csv(spark, path, schema).collect()) == sorted(whole)
+        landed = csv_source.ingest_raw_csv(spark, path, schema, os.path.join(scratch, "landed"), id_col="line").collect()
+        assert sorted((r.line, r.row_id) for r in landed) == [(i, i) for i in range(2_000)]
+        windows = csv_source.read_raw_csv(spark, os.path.join(scratch, "windows.csv"), schema, in_parts=True).orderBy("row_id")
+        assert [tuple(r) for r in windows.collect()] == [(1, "a\r\nb", None), (2, "plain", 'x "y"'), (3, None, "z")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
