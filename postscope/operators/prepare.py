@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
+from postscope.sources import corpus
+from postscope.sources.csv import read_raw_csv
+from postscope.sources.versions import new_version
+
 METADATA_COLUMNS = ("id", "file_name", "origin", "type", "split")
 
 
@@ -59,30 +65,25 @@ def clean_corpus(raw: DataFrame) -> DataFrame:
 
 
 def clean_and_write(
-    raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True,
-    fmt: str = "parquet", replace: bool = False,
+    raw: DataFrame, out_dir: str, languages=("en", "ru", "fr", "de"), keep_language: bool = True, fmt: str = "parquet"
 ) -> DataFrame:
     """The cleaning job: validate the columns, write the combined corpus
     (with or without language) and one corpus per listed language
     (without language), as Parquet or headed quoted CSV, and return the
-    combined corpus as written.  With ``replace`` earlier outputs in
-    ``out_dir`` are replaced; otherwise existing outputs make it fail."""
-    import os
-
-    from postscope.sources import corpus
+    combined corpus as written.
 
+    A rerun supersedes the corpora of earlier runs in ``out_dir``: readers find
+    ``combined`` and ``by_language`` in its ``current_version``."""
     cleaned = clean_corpus(raw)
     combined = cleaned if keep_language else cleaned.drop("language")
-    combined_path = os.path.join(out_dir, "combined")
-    corpus.write_table(combined, combined_path, fmt, replace)
-    corpus.write_by_language(cleaned, os.path.join(out_dir, "by_language"), languages, fmt=fmt, replace=replace)
     spark = raw.sparkSession
+    with new_version(spark, out_dir) as version:
+        path = os.path.join(version, "combined")
+        corpus.write_table(combined, path, fmt)
+        corpus.write_by_language(cleaned, os.path.join(version, "by_language"), languages, fmt=fmt)
     if fmt == "csv":
-        from postscope.sources.csv import read_raw_csv
-
-        schema = "row_id bigint, text string, label int" + (", language string" if keep_language else "")
-        return read_raw_csv(spark, combined_path, schema)
-    return spark.read.parquet(combined_path)
+        return read_raw_csv(spark, path, "row_id bigint, text string, label int" + (", language string" if keep_language else ""))
+    return spark.read.parquet(path)
 
 
 # --- SQL cross-checks (DuckDB) -----------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscope.functions.markers import is_present, missing_to_null
-from postscope.plans.workspace import run_folder
+from postscope.plans.workspace import checkpoint_root, run_folder
 
 PREFIX_HEX = 5  # 20-bit hash prefix: 1,048,576 buckets
 
@@ -164,30 +164,26 @@ def class_prefix_sample(
     return kept.select(*group_cols, id_col, "text", label_col, "class")
 
 
-def dense_index(
-    df: DataFrame, group_cols, id_col: str = "row_id", rows_per_range: int = 1_000_000, index_col: str = "idx"
-) -> DataFrame:
+def dense_index(df: DataFrame, group_cols, id_col: str = "row_id", index_col: str = "idx") -> DataFrame:
     """Number rows 0, 1, ... within each group in id order, without gaps.
 
-    Rows are cut into id ranges of about ``rows_per_range`` rows; the
-    per-(group, range) counts become offsets through a running sum over
-    that small table, and rows are numbered only within their range, so
-    no task holds more than one range of one group."""
+    Rows are dealt to tasks in ranges of about equal numbers of rows, whatever
+    their ids, so no task holds a large group whole.  A row's number is its place in
+    its range plus the group's rows in the ranges before it, which is a table of
+    one row a group and range.  The ranges are checkpointed, because a rerun
+    might cut them elsewhere."""
     group_cols = list(group_cols)
-    stats = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    ranges = F.greatest(F.lit(1), F.ceil(stats.select("n").scalar() / F.lit(float(rows_per_range))))
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / ranges))
-    rows = df.withColumn("__r", F.floor((F.col(id_col) - lo) / width))
-    counts = rows.groupBy(*group_cols, "__r").agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*group_cols).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "__r", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    within = Window.partitionBy(*group_cols, "__r").orderBy(id_col)
-    numbered = rows.join(offsets, [*group_cols, "__r"]).withColumn(
-        index_col, (F.col("__off") + F.row_number().over(within) - 1).cast("bigint")
-    )
-    return numbered.drop("__r", "__off")
+    order = [*group_cols, id_col]
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    rows = ranges.select("*", F.spark_partition_id().alias("__range"), place.alias("__place")).checkpoint()
+    counts = rows.groupBy(*group_cols, "__range").agg(F.count("*").alias("__n"), F.min("__place").alias("__first"))
+    before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")
+    offsets = counts.select(*group_cols, "__range", offset.alias("__offset"))
+    numbered = rows.join(offsets, [*group_cols, "__range"])
+    return numbered.select(*df.columns, (F.col("__offset") + F.col("__place")).alias(index_col))
 
 
 def split_class_rows(df: DataFrame, languages=("en", "ru", "fr", "de")) -> DataFrame:

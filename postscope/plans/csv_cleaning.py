@@ -12,6 +12,7 @@ from postscope.operators.sampling import split_class_rows
 from postscope.plans.workspace import run_folder
 from postscope.sources.corpus import write_by_language_polarity
 from postscope.sources.csv import ingest_raw_csv, read_raw_csv
+from postscope.sources.versions import current_version, new_version
 
 MODES = ("train", "eval", "split")
 _TYPES = {"row_id": "bigint", "label": "int"}
@@ -36,20 +37,23 @@ def clean_csv(spark: SparkSession, path: str, out_dir: str, mode: str = "train",
 
     ``train`` and ``eval`` write one corpus per listed language and a combined
     one, which keeps the language column in ``train`` only.  ``split`` writes a
-    positive and a negative corpus per listed language.  Existing outputs make
-    it fail.  Returns ``mode``, ``corpus``, ``n_rows``, ``n_texts`` (rows with a
+    positive and a negative corpus per listed language.  A rerun supersedes the
+    corpora of earlier runs of the same mode: those of the last complete run are
+    in the ``current_version`` of ``out_dir/mode``.  Returns ``mode``, ``corpus``, ``n_rows``, ``n_texts`` (rows with a
     text) and ``n_chars`` of every corpus, read back from what was written.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode: {mode}; choose one of {', '.join(MODES)}")
     raw = land_csv(spark, path)
+    out_dir = os.path.join(out_dir, mode)
     if mode == "split":
-        split_dir = os.path.join(out_dir, "by_class")
-        write_by_language_polarity(split_class_rows(raw, languages), split_dir)
-        written = spark.read.schema("text string, language string, polarity string").parquet(split_dir)
+        with new_version(spark, out_dir) as version:
+            write_by_language_polarity(split_class_rows(raw, languages), version)
+        written = spark.read.schema("text string, language string, polarity string").parquet(version)
         return _sizes(written.select(F.concat_ws("_", "language", "polarity").alias("corpus"), "text"), mode)
     combined = clean_and_write(raw, out_dir, languages, keep_language=mode == "train")
-    single = spark.read.schema("text string, language string").parquet(os.path.join(out_dir, "by_language"))
+    by_language = os.path.join(current_version(spark, out_dir), "by_language")
+    single = spark.read.schema("text string, language string").parquet(by_language)
     both = combined.select(F.lit("combined").alias("corpus"), "text").union(single.select("language", "text"))
     return _sizes(both, mode)
 

@@ -28,10 +28,11 @@ from postscope.operators import thresholds as _thresholds
 from postscope.operators import tokens as _tokens
 from postscope.operators import training_logs as _logs
 from postscope.plans import training as _training
-from postscope.plans.workspace import checkpoint_root, run_folder
+from postscope.plans.workspace import checkpoint_root, job_folder, run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
 from postscope.sources.tables import read_table, table_path
+from postscope.sources.versions import new_version
 from postscope.streaming import jobs as _streams
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,18 +267,18 @@ def read_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_train_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "clean_train_corpus")
+    out = job_folder(spark, "clean_train_corpus")
     return _prepare.clean_and_write(_posts(spark, data_dir), out, LANGUAGES, keep_language=True)
 
 
 def clean_dev_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "clean_dev_corpus")
+    out = job_folder(spark, "clean_dev_corpus")
     return _prepare.clean_and_write(read_table(spark, data_dir, "dev_posts"), out, LANGUAGES, keep_language=False)
 
 
 def split_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "split_class_files")
-    _corpus.write_by_language_polarity(_sampling.split_class_rows(_posts(spark, data_dir), LANGUAGES), out)
+    with new_version(spark, job_folder(spark, "split_class_files")) as out:
+        _corpus.write_by_language_polarity(_sampling.split_class_rows(_posts(spark, data_dir), LANGUAGES), out)
     back = spark.read.parquet(out)
     return back.select(
         F.col("language").cast("string"), F.col("polarity").cast("string"), "idx", "row_id", "text", "label"

@@ -32,3 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "postscope", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of all runs of ``job``, for outputs that a rerun supersedes."""
+    return os.path.join(checkpoint_root(spark), "postscope", job)

@@ -14,6 +14,7 @@ from postscope.plans.csv_cleaning import clean_csv
 from postscope.sources import corpus
 from postscope.sources import csv as csv_source
 from postscope.sources.csv_parts import csv_records
+from postscope.sources.versions import current_version, new_version
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -39,11 +40,11 @@ def test_per_language_folders(spark, sf_mid, scratch):
     out = os.path.join(scratch, "clean")
     prepare.clean_and_write(posts, out, ("en", "ru", "xx"), keep_language=True)
     for lang in ("en", "ru"):
-        got = corpus.read_language(spark, os.path.join(out, "by_language"), lang)
+        got = corpus.read_language(spark, os.path.join(current_version(spark, out), "by_language"), lang)
         assert got.columns == ["row_id", "text", "label"]
         want = prepare.clean_corpus(posts).where(F.col("language") == lang).drop("language")
         assert rows_of_spark(got) == rows_of_spark(want)
-    assert not os.path.exists(os.path.join(out, "by_language", "language=xx"))
+    assert not os.path.exists(os.path.join(current_version(spark, out), "by_language", "language=xx"))
 
 
 def test_missing_metadata_column_fails_before_writing(spark, sf_small, scratch):
@@ -77,18 +78,31 @@ def test_csv_corpus_output_round_trips(spark, sf_small, scratch):
     got = prepare.clean_and_write(posts, out, ("en", "ru"), keep_language=True, fmt="csv")
     want = prepare.clean_corpus(posts).select("row_id", "text", "label", "language")
     assert rows_of_spark(got) == rows_of_spark(want)
-    en = csv_source.read_raw_csv(spark, os.path.join(out, "by_language", "language=en"), "row_id bigint, text string, label int")
+    en = csv_source.read_raw_csv(spark, os.path.join(current_version(spark, out), "by_language", "language=en"), "row_id bigint, text string, label int")
     assert rows_of_spark(en) == rows_of_spark(prepare.extract_language(want, "en"))
 
 
-def test_existing_output_is_kept_unless_replace_is_asked(spark, sf_small, scratch):
+def test_a_rerun_supersedes_earlier_corpora(spark, sf_small, scratch):
     posts = spark.read.parquet(os.path.join(sf_small, "posts.parquet"))
     out = os.path.join(scratch, "clean")
-    prepare.clean_and_write(posts, out)
-    with pytest.raises(Exception):
-        prepare.clean_and_write(posts, out)
-    again = prepare.clean_and_write(posts, out, replace=True)
-    assert again.count() == posts.count()
+    first = prepare.clean_and_write(posts, out)
+    old = current_version(spark, out)
+    second = prepare.clean_and_write(posts.limit(7), out)
+    assert current_version(spark, out) != old
+    assert spark.read.parquet(os.path.join(current_version(spark, out), "combined")).count() == second.count() == 7
+    assert first.count() == posts.count()  # whoever reads the old version can go on
+
+
+def test_a_failed_run_leaves_the_old_version(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, scratch)
+    for n in range(11):
+        with new_version(spark, scratch) as path:
+            spark.range(n).coalesce(1).write.parquet(path)
+    with pytest.raises(RuntimeError, match="made up"), new_version(spark, scratch) as path:
+        spark.range(99).write.parquet(path)
+        raise RuntimeError("made up for the test")
+    assert spark.read.parquet(current_version(spark, scratch)).count() == 10
 
 
 def test_ingest_numbers_rows_in_export_order(spark, sf_mid, scratch):

@@ -175,9 +175,17 @@ def test_split_sizes_and_repeatability(spark):
 
 
 def test_dense_index_over_many_ranges(spark):
-    rows = [(i, "en" if i % 3 else "ru", "positive" if i % 5 == 0 else "negative") for i in range(1, 2001)]
+    ids = [*range(1, 2000), 1 << 50]  # one id far from the others
+    rows = [(i, "en" if i % 3 else "ru", "positive" if i % 5 == 0 else "negative") for i in ids]
     df = spark.createDataFrame(rows, "row_id bigint, language string, polarity string")
-    got = sampling.dense_index(df, ["language", "polarity"], rows_per_range=97)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        got = sampling.dense_index(df, ["language", "polarity"])
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert len(sizes) > 4 and max(sizes) < 2 * 2000 / len(sizes)
     w = Window.partitionBy("language", "polarity").orderBy("row_id")
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint"))
     assert sorted(got.select("row_id", "idx").collect()) == sorted(want.select("row_id", "idx").collect())
