@@ -9,7 +9,9 @@ computed in the same grouped aggregate — no row is copied or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,9 +52,9 @@ def compare_models_ci(
 
     Each replicate gives every run a Poisson(1) weight (the large-sample
     form of resampling with replacement), drawn by inverting the Poisson
-    CDF at a uniform number hashed from (seed, row, replicate).  The
-    replicate means are weighted averages in one grouped aggregate; the
-    interval is their percentile range."""
+    CDF at a uniform number hashed from (seed, row, replicate).  A run keeps its
+    weights in one vector, and vectors are summed by model, so no run is copied.
+    The interval is the percentile range of the replicates' weighted means."""
     # Exact repeats of a report row are told apart by their ordinal among
     # equal rows, so that each run draws its own weights.
     copies = Window.partitionBy(*[F.col(c) for c in report.columns]).orderBy(F.lit(1))
@@ -61,22 +63,27 @@ def compare_models_ci(
         F.col(metric).cast("double").alias("v"),
         F.xxhash64(*[F.col(c) for c in report.columns], F.row_number().over(copies)).alias("__h"),
     )
-    reps = rows.select("model_name", "v", "__h", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("__h"), F.col("b"))) % F.lit(1_000_000_007)).cast("double") / 1_000_000_007.0
     # Poisson(1) quantile: smallest k with CDF(k) >= u.
     cdf, p, edges = 0.0, 0.36787944117144233, []
     for kk in range(12):
         cdf += p
         edges.append(cdf)
         p = p / (kk + 1)
-    weight = F.lit(12)
-    for kk in reversed(range(12)):
-        weight = F.when(u <= F.lit(edges[kk]), F.lit(kk)).otherwise(weight)
-    weighted = reps.select("model_name", "b", "v", weight.alias("w"))
-    # A replicate that gives every run of a model weight 0 has no mean and is skipped.
-    means = weighted.groupBy("model_name", "b").agg(
-        F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("m")
+
+    def weight(replicate: Column) -> Column:
+        u = (F.abs(F.xxhash64(F.lit(seed), F.col("__h"), replicate)) % F.lit(1_000_000_007)).cast("double") / 1_000_000_007.0
+        drawn = F.lit(12.0)
+        for kk in reversed(range(12)):
+            drawn = F.when(u <= F.lit(edges[kk]), F.lit(float(kk))).otherwise(drawn)
+        return drawn
+
+    weights = rows.where("v is not null").select("model_name", "v", F.transform(F.sequence(F.lit(0), F.lit(replicates - 1)), weight).alias("w"))
+    values = F.transform("w", lambda w: w * F.col("v"))
+    sums = weights.groupBy("model_name").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("w"))).alias("w"), vector_to_array(Summarizer.sum(array_to_vector(values))).alias("v")
     )
+    # A replicate that gives every run of a model weight 0 has no mean and is skipped.
+    means = sums.select("model_name", F.explode(F.zip_with("v", "w", lambda v, w: F.round(F.try_divide(v, w), 12))).alias("m"))
     alpha = (1.0 - level) / 2.0
     interval = means.groupBy("model_name").agg(
         F.percentile(F.col("m"), F.lit(alpha)).alias("ci_low"),

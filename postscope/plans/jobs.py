@@ -426,3 +426,15 @@ def stream_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "stream_best_models")
     return _streams.stream_best_models(spark, table_path(data_dir, "eval_history"), out, ckpt, k=12)
+
+
+def stream_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream_frequent_tokens")
+    return _streams.stream_frequent_tokens(spark, table_path(data_dir, "posts"), out, ckpt, share=0.001)
+
+
+def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the development export as it arrives, by a saved model for all languages."""
+    out, ckpt = _stream_run(spark, "stream_score_posts")
+    model = _training.multilingual_model(spark, data_dir, os.path.dirname(out))
+    return _streams.stream_score_posts(spark, table_path(data_dir, "dev_posts"), out, ckpt, model)

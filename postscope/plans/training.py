@@ -208,7 +208,7 @@ def dev_evaluation(spark: SparkSession, data_dir: str, configs=(M.DEFAULT_CONFIG
     return evaluate_saved(split, names, split.report, words=split.table(dev, "dev_posts"))
 
 
-def _multilingual_model(spark: SparkSession, data_dir: str, work: str) -> PipelineModel:
+def multilingual_model(spark: SparkSession, data_dir: str, work: str) -> PipelineModel:
     """Fit one classifier on the labelled posts of all languages, save it, and load it back."""
     posts = S.trainable(read_table(spark, data_dir, "posts")).select("label", "text")
     model = M.fit(M.word_table(posts, os.path.join(work, "words")))
@@ -220,7 +220,7 @@ def _multilingual_model(spark: SparkSession, data_dir: str, work: str) -> Pipeli
 def multilingual_evaluation(spark: SparkSession, data_dir: str, languages=("en", "ru", "fr", "de")) -> DataFrame:
     """How one classifier for all languages does on the development posts of each
     language in ``languages``, and on ``all`` of them, other languages included."""
-    model = _multilingual_model(spark, data_dir, run_folder(spark, "multilingual_evaluation"))
+    model = multilingual_model(spark, data_dir, run_folder(spark, "multilingual_evaluation"))
     dev = S.trainable(read_table(spark, data_dir, "dev_posts")).select("language", "label", "text")
     counts = E.confusion_counts(M.score(model, dev, keep=("language", "label")), ["language"])
     listed = F.when(F.col("language").isin(*languages), F.array("language", F.lit("all"))).otherwise(F.array(F.lit("all")))

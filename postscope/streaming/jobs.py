@@ -9,18 +9,22 @@ result read back from storage.
 
 from __future__ import annotations
 
+import math
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.functions import text as T
 from postscope.functions.markers import is_present
 from postscope.operators import leaderboard as L
+from postscope.operators.models import score
 from postscope.operators.prepare import clean_corpus
 from postscope.sources.report import REPORT_SCHEMA
 from postscope.sources.storage import is_single_file
-from postscope.streaming.sinks import append_with_batch_id, has_output, latest_per_key, run_until_caught_up
+from postscope.sources.versions import last_version, new_version
+from postscope.streaming.sinks import append_updates, has_output, latest_per_key, run_until_caught_up
 
 POSTS_SCHEMA = (
     "row_id bigint, id string, file_name string, origin string, type string, split string, "
@@ -85,9 +89,8 @@ def stream_language_label_counts(
         .groupBy("language", "label")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    updates = os.path.join(out_dir, "updates")
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(append_with_batch_id(updates)), checkpoint)
-    return latest_per_key(spark, updates, ["language", "label"], "language string, label int, n bigint")
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(append_updates(out_dir, ["language", "label"])), checkpoint)
+    return latest_per_key(spark, out_dir, ["language", "label"], "language string, label int, n bigint")
 
 
 PROFILE_COUNTS_SCHEMA = (
@@ -114,9 +117,8 @@ def stream_profile_counts(
         F.count_if(valid & T.has_latex_loose("text")).alias("latex_texts"),
         F.count_if(valid & T.has_emoji("text")).alias("emoji_texts"),
     )
-    updates = os.path.join(out_dir, "updates")
-    run_until_caught_up(profile.writeStream.outputMode("update").foreachBatch(append_with_batch_id(updates)), checkpoint)
-    return latest_per_key(spark, updates, ["language"], PROFILE_COUNTS_SCHEMA)
+    run_until_caught_up(profile.writeStream.outputMode("update").foreachBatch(append_updates(out_dir, ["language"])), checkpoint)
+    return latest_per_key(spark, out_dir, ["language"], PROFILE_COUNTS_SCHEMA)
 
 
 # --- training logs ----------------------------------------------------------------
@@ -141,10 +143,9 @@ def stream_training_log(
             F.col("m.wall_time").alias("logged_at"),
         )
     )
-    updates = os.path.join(out_dir, "updates")
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(append_with_batch_id(updates)), checkpoint)
+    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(append_updates(out_dir, ["run_id"])), checkpoint)
     return latest_per_key(
-        spark, updates, ["run_id"], "run_id bigint, last_eval_step bigint, eval_accuracy double, logged_at timestamp"
+        spark, out_dir, ["run_id"], "run_id bigint, last_eval_step bigint, eval_accuracy double, logged_at timestamp"
     )
 
 
@@ -190,6 +191,60 @@ def read_best_models(spark: SparkSession, boards: str) -> DataFrame:
     return stored.where(F.col("batch_id") == last).dropDuplicates(["rank"]).select("rank", "model_name", "accuracy")
 
 
+# --- frequent tokens --------------------------------------------------------------
+
+
+def stream_frequent_tokens(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+    share: float = 0.001, tracked: int = 50_000, max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Tokens that make up at least ``share`` of all token occurrences so far.
+
+    The state is one frequent-items sketch of at most about ``tracked`` tokens and the
+    number of tokens seen.  Each micro-batch is summed up by such sketches, which are
+    merged with that of the batch before it and written as a new version numbered by the
+    batch; a replayed batch starts from the same one.  Counts are off by at most
+    4 / ``tracked`` of all occurrences, far less than ``share``, so no frequent token is missed."""
+    posts = _stream(spark, source, POSTS_SCHEMA, max_files).where(is_present("text"))
+    tokens = posts.select(F.explode(T.tokenize("text")).alias("token"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        sketches = batch.agg(F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"), F.count("token").alias("n"))
+        if earlier := last_version(session, out_dir, before=batch_id):
+            sketches = sketches.unionByName(session.read.parquet(earlier[1]))
+        with new_version(session, out_dir, number=batch_id) as path:
+            sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")).write.parquet(path)
+
+    run_until_caught_up(tokens.writeStream.foreachBatch(merge), checkpoint)
+    return read_frequent_tokens(spark, out_dir, share)
+
+
+def read_frequent_tokens(spark: SparkSession, out_dir: str, share: float = 0.001) -> DataFrame:
+    """``token``, ``n_est`` and ``n_tokens``, the number of all occurrences, from the last complete batch."""
+    if not (found := last_version(spark, out_dir)):
+        return spark.createDataFrame([], "token string, n_est bigint, n_tokens bigint")
+    most = math.ceil(1 / share) + 1
+    top = spark.read.parquet(found[1]).select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
+    return top.where(F.col("top.count") >= share * F.col("n")).select(
+        F.col("top.item").alias("token"), F.col("top.count").alias("n_est"), F.col("n").alias("n_tokens")
+    )
+
+
+# --- scores -----------------------------------------------------------------------
+
+
+def stream_score_posts(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, model: PipelineModel, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Score every arriving post with a valid text by ``model``.  The file sink
+    commits each micro-batch's scores once, so each row has exactly one."""
+    posts = _stream(spark, source, POSTS_SCHEMA, max_files).where(is_present("text"))
+    scored = score(model, posts, keep=("row_id",))
+    run_until_caught_up(scored.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.schema("row_id bigint, logits array<double>, prediction int").parquet(out_dir)
+
+
 # --- SQL cross-checks (DuckDB): the result once every row has arrived -------------
 
 def _stream_profile_counts_sql() -> str:
