@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postscope.llm.shared import keep
 
 #: Draws are narrowed down by this many bits at a time, so often.
-BITS, LEVELS = 8, 5
+BITS, LEVELS = 10, 4
+
+PICKS = "picks array<struct<first:long,last:long,most:long>>"
 
 
 def word_count(text: Column) -> Column:
@@ -90,8 +91,8 @@ def route(patterns: dict[str, tuple[int, list]], quotas: dict[str | None, int],
 class Mix(NamedTuple):
     #: ``doc_id``, ``size``, ``pattern`` and ``draw`` of every document.
     sizes: DataFrame
-    #: One row per membership pattern: uses of all its documents, the draw
-    #: below which they are used once more, size and target of its first source.
+    #: One row per membership pattern: uses of all its documents, the ranges of draws
+    #: whose documents up to a size are used once more, size and target of its first source.
     plan: DataFrame
 
 
@@ -105,8 +106,12 @@ def _draw(seed: int) -> Column:
     return F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << BITS * LEVELS) - 1))
 
 
+def _once_more() -> Column:
+    return F.exists("picks", lambda x: F.col("draw").between(x["first"], x["last"]) & (F.col("size") <= x["most"]))
+
+
 def _copies() -> Column:
-    return F.col("whole") + (F.col("draw") < F.col("below")).cast("long")
+    return F.col("whole") + _once_more().cast("long")
 
 
 def plan_mix(documents: DataFrame, size: Column, sources: Column, weights: list[float], copies: int = 3, seed: int = 11) -> Mix:
@@ -130,9 +135,9 @@ def plan_mix(documents: DataFrame, size: Column, sources: Column, weights: list[
     targets = share_targets(sizes, weight, copies) if total == sum(sizes.values()) else _overlapping_targets(sizes, weight, copies, total)
     taken = route(patterns, {s: round(t) for s, t in targets.items()}, copies)
     whole = {p: taken[p] // amount if amount else 1 for p, (amount, _) in patterns.items()}
-    below = _draw_limits(rows, {p: taken[p] - whole[p] * amount for p, (amount, _) in patterns.items()})
-    plan = [(p, whole[p], below[p], sizes[m[0]], targets[m[0]]) for p, (_, m) in patterns.items()]
-    schema = "pattern string, whole long, below long, source_size long, target double"
+    picks = _picks(rows, {p: taken[p] - whole[p] * amount for p, (amount, _) in patterns.items()})
+    plan = [(p, whole[p], picks[p], sizes[m[0]], targets[m[0]]) for p, (_, m) in patterns.items()]
+    schema = f"pattern string, whole long, {PICKS}, source_size long, target double"
     return Mix(rows, documents.sparkSession.createDataFrame(plan, schema))
 
 
@@ -150,7 +155,7 @@ def mix_sources(documents: DataFrame, size: Column, sources: Column, weights: li
 def take_mix(documents: DataFrame, size: Column, sources: Column, weights: list[float], copies: int = 3, seed: int = 11) -> DataFrame:
     """The rows of ``documents`` that the mix takes, each as often as it takes it."""
     mix = plan_mix(documents, size, sources, weights, copies, seed)
-    rows = documents.select(F.struct("*").alias("document"), _pattern(sources).alias("pattern"), _draw(seed).alias("draw"))
+    rows = documents.select(F.struct("*").alias("document"), _pattern(sources).alias("pattern"), _draw(seed).alias("draw"), F.coalesce(size, F.lit(0)).alias("size"))
     taken = rows.join(F.broadcast(mix.plan), "pattern").withColumn("copies", _copies()).filter("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
@@ -162,24 +167,50 @@ def _overlapping_targets(sizes: dict, weights: dict, most: float, total: int) ->
     return share_targets({s: n * scale for s, n in sizes.items()}, weights, most)
 
 
-def _draw_limits(rows: DataFrame, wanted: dict[str, int]) -> dict[str, int]:
-    """For each pattern the limit below which the draws of its documents add
-    up to the wanted words, to within about one document.  Each pass splits
-    one range of draws into 256, so no pattern is ever sorted or collected."""
-    schema = StructType([StructField("pattern", StringType()), StructField("low", LongType())])
-    low, left = dict.fromkeys(wanted, 0), dict(wanted)
+def _picks(rows: DataFrame, wanted: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each pattern, ranges of draws (first, last) and the size up to which their
+    documents are picked, so that these have the wanted words.
+
+    Documents are picked in the order of their draws, until one doesn't fit.  Then the
+    later ones that fit into what is left are picked in the same way, until next to
+    nothing is left or none fits.  The smallest document left comes last, if it brings the sum nearer."""
+    picks: dict[str, list[tuple[int, int, int]]] = {p: [] for p in wanted}
+    left, first = dict(wanted), dict.fromkeys(wanted, 0)
+    open_ = {p for p in wanted if left[p] > 0}
+    while open_:
+        most = {p: left[p] for p in open_}
+        end, rest = _draw_limits(rows, {p: first[p] for p in open_}, most)
+        for p in open_:
+            picks[p].append((first[p], end[p] - 1, most[p]))
+            left[p], first[p] = rest[p], end[p]
+        open_ = {p for p in open_ if left[p] < most[p] and 1_000 * left[p] > wanted[p]}
+
+    spark = rows.sparkSession
+    now = spark.createDataFrame([(p, picks[p], left[p]) for p in wanted if left[p]], f"pattern string, {PICKS}, left long")
+    others = rows.join(F.broadcast(now), "pattern").filter(~_once_more() & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left")))
+    for row in others.groupBy("pattern").agg(F.min(F.struct("size", "draw")).alias("next")).collect():
+        picks[row.pattern].append((row.next.draw, row.next.draw, row.next["size"]))
+    return picks
+
+
+def _draw_limits(rows: DataFrame, first: dict[str, int], most: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
+    """For each pattern the draw before which its documents from the draw ``first`` on, of
+    up to ``most`` words each, add up to ``most`` words at most, and the words still left then.  Each pass splits
+    one range of draws into many, so no pattern is ever sorted or collected."""
+    low, left = dict.fromkeys(first, 0), dict(most)
     for level in reversed(range(LEVELS)):
         step = 1 << BITS * level
-        ranges = rows.sparkSession.createDataFrame(list(low.items()), schema)
+        ranges = rows.sparkSession.createDataFrame([(p, low[p], first[p], most[p]) for p in first], "pattern string, low long, first long, most long")
         part = F.floor((F.col("draw") - F.col("low")) / step).alias("part")
-        inside = rows.join(F.broadcast(ranges), "pattern").filter(f"draw >= low and draw < low + {step << BITS}")
+        fits = f"draw >= first and size <= most and draw >= low and draw < low + {step << BITS}"
+        inside = rows.join(F.broadcast(ranges), "pattern").filter(fits)
         sums: dict[str, dict[int, int]] = {}
         for row in inside.groupBy("pattern", part).agg(F.sum("size").alias("size")).collect():
             sums.setdefault(row.pattern, {})[row.part] = row["size"]
-        for pattern in wanted:
+        for pattern in first:
             k = 0
             while k < (1 << BITS) - 1 and sums.get(pattern, {}).get(k, 0) <= left[pattern]:
                 left[pattern] -= sums.get(pattern, {}).get(k, 0)
                 k += 1
             low[pattern] += k * step
-    return low
+    return low, left

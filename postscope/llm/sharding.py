@@ -80,8 +80,8 @@ def _large_groups(rows: DataFrame, shards: int) -> tuple[list[Range], list[Range
         ranges = [r for r in ranges if r not in wide] + _split(rows, wide)
 
 
-def _shard_starts(rows: DataFrame, ranges: list[Range], shards: int) -> list[int]:
-    """The key at which each shard but the first starts."""
+def _smallest_capacity(rows: DataFrame, ranges: list[Range], shards: int) -> tuple[int, list[Range]]:
+    """The least capacity for whole groups, and the ranges cut finely enough to tell."""
     while True:
         ranges.sort()
         # The capacity sought lies between these two, and so do its cuts.
@@ -94,19 +94,61 @@ def _shard_starts(rows: DataFrame, ranges: list[Range], shards: int) -> list[int
             if ends[i] - ranges[i].size < high and not ranges[i].single
         }
         if not open_:
-            starts = [r.low for r in ranges] + [1 << KEY_BITS]
-            return [starts[int(np.searchsorted(ends, cut, "right"))] for cut in _fill(ranges, shards, most, False)[:-1]]
-        width = max(ranges[i].bits for i in open_)
-        wide = {ranges[i] for i in open_ if ranges[i].bits == width}
-        ranges = [r for r in ranges if r not in wide] + _split(rows, sorted(wide))
+            return most, ranges
+        ranges = _refined(rows, ranges, open_)
+
+
+def _refined(rows: DataFrame, ranges: list[Range], open_: set[int]) -> list[Range]:
+    """Split the widest of the ranges with the given places."""
+    width = max(ranges[i].bits for i in open_)
+    wide = {ranges[i] for i in open_ if ranges[i].bits == width}
+    return [r for r in ranges if r not in wide] + _split(rows, sorted(wide))
+
+
+def balanced_cuts(sizes: list[int], shards: int, capacity: int) -> list[int]:
+    """How many of the groups or ranges of the given ``sizes`` come before the end of each
+    shard but the last: as near to equal shares as the capacity allows, with
+    something in every shard if there are enough."""
+    ends, cuts = np.cumsum([0, *sizes]), [0]
+    # The later shards, filled from the end, can take no more than this.
+    earliest = [len(sizes)]
+    for _ in range(shards - 1):
+        earliest.append(int(np.searchsorted(ends, ends[earliest[-1]] - capacity)))
+    for shard in range(1, shards):
+        low = max(earliest[shards - shard], min(cuts[-1] + 1, len(sizes)))
+        high = min(int(np.searchsorted(ends, ends[cuts[-1]] + capacity, "right")) - 1, max(len(sizes) - shards + shard, low))
+        near = np.abs(ends[low : high + 1] - ends[-1] * shard / shards)
+        cuts.append(low + int(near.argmin()))
+    return cuts[1:]
+
+
+def _shard_starts(rows: DataFrame, ranges: list[Range], shards: int) -> list[int]:
+    """The key at which each shard but the first starts."""
+    capacity, ranges = _smallest_capacity(rows, ranges, shards)
+    while True:
+        ranges.sort()
+        sizes = [r.size for r in ranges]
+        ends = np.cumsum([0, *sizes])
+        # Cuts lie next to these places: equal shares, and where shards filled from the end start.
+        equal = {int(np.searchsorted(ends, ends[-1] * k / shards, "right")) - 1 for k in range(1, shards)}
+        open_ = {i for i in equal if i < len(ranges) and not ranges[i].single and 1_000 * shards * sizes[i] > ends[-1]}
+        start = len(sizes)
+        for _ in range(shards - 1):
+            start = int(np.searchsorted(ends, ends[start] - capacity))
+            if start and not ranges[start - 1].single:
+                open_.add(start - 1)
+        if not open_:
+            keys = [r.low for r in ranges] + [1 << KEY_BITS]
+            return [keys[cut] for cut in balanced_cuts(sizes, shards, capacity)]
+        ranges = _refined(rows, ranges, open_)
 
 
 def shard_documents(documents: DataFrame, shards: int = 8, rows_per_count: int = 20_000) -> DataFrame:
     """Put every row of (``doc_id``, ``text``) into one of ``shards`` shards.
 
     A row's size is the UTF-8 bytes of its text (null: none) plus 1.  Rows of
-    equal text stay together; null texts are a group too.  Shards are as equal in
-    size as an order of whole groups allows.  A group larger than a fair share is
+    equal text stay together; null texts are a group too.  The largest
+    shard is as small as an order of whole groups allows, and the others are near equal shares.  A group larger than a fair share is
     not split: it gets a shard of its own, one of the last, and the other
     groups share the other shards.
 

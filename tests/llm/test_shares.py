@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postscope.llm.mixing import mix_sources, route, share_targets, take_mix, word_count
-from postscope.llm.sharding import Range, shard_documents, smallest_capacity
+from postscope.llm.sharding import Range, balanced_cuts, shard_documents, smallest_capacity
 
 
 def fits(sizes, shards, capacity):
@@ -33,6 +34,23 @@ def test_smallest_capacity_by_trial():
         assert smallest_capacity([Range(i, 0, s, True) for i, s in enumerate(sizes)], 4) == want
 
 
+def test_cuts_keep_the_capacity_and_leave_no_shard_empty():
+    rng = random.Random(9)
+    for _ in range(300):
+        sizes, shards = [rng.choice([1, 5, 30]) for _ in range(rng.randint(0, 30))], rng.randint(1, 8)
+        capacity = smallest_capacity([Range(i, 0, s, True) for i, s in enumerate(sizes)], shards)
+        ends = [0, *balanced_cuts(sizes, shards, capacity), len(sizes)]
+        parts = [sizes[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        assert sum(parts, []) == sizes and max(map(sum, parts)) == capacity
+        assert sum(map(bool, parts)) == min(shards, len(sizes))
+
+
+def test_equal_groups_use_all_shards(spark):
+    df = spark.createDataFrame([(i, f"text {i % 12:05}") for i in range(1200)], "doc_id long, text string")
+    sizes = Counter(r.shard for r in shard_documents(df, shards=8).collect())
+    assert sorted(sizes) == list(range(8)) and max(sizes.values()) == 200
+
+
 def test_shards_are_whole_and_as_small_as_possible(spark):
     rng = random.Random(6)
     texts = [None, "", "é" * 9] + ["x" * rng.randint(0, 60) + str(i % 300) for i in range(900)]
@@ -84,6 +102,42 @@ def test_flow_prefers_unseen_words():
     assert route(patterns, {"a": 0, "b": 200}, 3) == {"a": 0, "ab": 150, "b": 30}
 
 
+def cheapest(patterns, quotas, copies):
+    """The least cost of the fullest flow, by trying all amounts."""
+    names, best = sorted(patterns), {}
+    for amounts in itertools.product(*[range(copies * patterns[p][0] + 1) for p in names]):
+        # Each source set must hold enough quota for the patterns that have no other source.
+        groups = [set(x) for n in range(1, len(quotas) + 1) for x in itertools.combinations(quotas, n)]
+        if all(sum(a for a, p in zip(amounts, names, strict=True) if set(patterns[p][1]) <= g) <= sum(quotas[s] for s in g) for g in groups):
+            cost = sum(sum(k // patterns[p][0] + 1 for k in range(a)) for a, p in zip(amounts, names, strict=True) if a)
+            best[sum(amounts)] = min(best.get(sum(amounts), cost), cost)
+    return max(best), best[max(best)]
+
+
+def test_flow_equals_trying_all_amounts():
+    rng = random.Random(3)
+    for _ in range(40):
+        patterns = {p: (rng.randint(1, 3), list(p)) for p in ("a", "ab", "b", "bc")}
+        quotas = {s: rng.randint(0, 7) for s in "abc"}
+        taken = route(patterns, quotas, 3)
+        cost = sum(sum(k // patterns[p][0] + 1 for k in range(n)) for p, n in taken.items())
+        assert (sum(taken.values()), cost) == cheapest(patterns, quotas, 3)
+
+
+def test_mix_reaches_targets_past_long_documents(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice([3, 7, 20, 400, 3000]), f"s{i % 4}") for i in range(800)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, size int, source string"), F.col("size"), F.array("source"), [1, 2, 3]).collect()
+    source, taken, target, left_out = {r[0]: r[2] for r in rows}, Counter(), {}, {}
+    for r in mix:
+        taken[source[r.doc_id]] += r["size"] * r.copies
+        target[source[r.doc_id]] = r.target
+        left_out.setdefault(source[r.doc_id], []).append((r.copies, r["size"]))
+    for s, t in target.items():
+        smallest = min((size for copies, size in left_out[s] if copies == min(c for c, _ in left_out[s])), default=0)
+        assert abs(taken[s] - t) <= max(smallest / 2, t / 100) + 1
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.randint(0, 40), rng.choice(["s1", "s2", "s2", "s2", None])) for i in range(3000)] + [(3000, None, "s1")]
