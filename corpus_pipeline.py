@@ -29,10 +29,15 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80% of its 5-word shingles."""
-    groups = near_duplicates(docs, width=5, percent=80)
-    copies = groups.filter("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group that shares 80% of its 5-word shingles.
+
+    Rows are told apart by a number of their own, so documents that share an id, or have
+    none, are judged by their texts like all others."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = keep(rows, "numbered-documents")
+    groups = near_duplicates(rows.select("row", "document.text"), width=5, percent=80, id_column="row")
+    copies = groups.filter("doc_id > component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
