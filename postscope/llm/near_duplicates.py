@@ -25,6 +25,8 @@ CELLS, BLOCKS = 1 << 20, 16
 #: The first members of a list of documents that share an n-gram are all
 #: compared with each other; later ones are first compared with its head.
 COMPARED = 8
+#: The rest of a long list is compared in pairs of parts of about this many members, each pair in a task of its own.
+PART = 256
 #: Parts of the hash range whose counts bound the overlap of two sets.
 PARTS = 64
 
@@ -125,19 +127,16 @@ def _shared_grams(sets: DataFrame) -> DataFrame:
     """A row for each rare n-gram of a set that another set has among its own
     rare ones, with the sets of the same list to compare it with first."""
     postings = sets.select("set_key", "n_shingles", F.posexplode("rare").alias("position", "gram"))
+    entry = F.struct("position", "n_shingles", "set_key")
+    # Both of these combine within tasks first, so a common n-gram sends a few rows a task.
+    members = postings.groupBy("gram").agg(F.count("*").alias("members")).filter("members > 1")
     ordered = Window.partitionBy("gram").orderBy("position", "n_shingles", "set_key")
-    entry = F.struct("set_key", "n_shingles", "position")
-    earlier = F.array(*[F.lag(entry, k).over(ordered) for k in range(1, COMPARED)])
-    return (
-        postings.withColumn("members", F.count("*").over(Window.partitionBy("gram")))
-        .filter("members > 1")
-        .withColumn("rank", F.row_number().over(ordered))
-        .withColumn("head", F.array(F.first(entry).over(ordered)))
-        .withColumn("earlier", earlier)
-        .select(
-            "gram", "set_key", "n_shingles", "position", "members",
-            F.when(F.col("rank") > COMPARED, F.col("head")).otherwise(F.filter("earlier", lambda x: x.isNotNull())).alias("others"),
-        )
+    first = postings.withColumn("rank", F.row_number().over(ordered)).filter(F.col("rank") <= COMPARED)
+    heads = first.groupBy("gram").agg(F.array_sort(F.collect_list(entry)).alias("first")).join(members, "gram")
+    earlier = F.filter("first", lambda x: x < entry)
+    return postings.join(heads, "gram").select(
+        "gram", "set_key", "n_shingles", "position", "members",
+        F.when(entry > F.element_at("first", -1), F.slice("first", 1, 1)).otherwise(earlier).alias("others"),
     )
 
 
@@ -166,17 +165,21 @@ def _remaining_pairs(lists: DataFrame, classes: DataFrame, found: DataFrame, tes
     )
     entries = lists.filter(F.col("members") > COMPARED).join(component, "set_key")
     mixed = entries.groupBy("gram").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one < other")
-    entries = keep(
-        entries.join(mixed, "gram", "left_semi").select("gram", "set_key", "n_shingles", "position", "component"), "mixed-lists"
-    )
-    a, b = entries.alias("a"), entries.alias("b")
-    pairs = a.join(
-        b,
+    parts = F.ceil(F.col("members") / PART).cast("int")
+    entries = entries.join(mixed, "gram", "left_semi").withColumn("parts", parts).withColumn("part", F.pmod(F.hash("set_key"), "parts"))
+    entries = keep(entries.select("gram", "set_key", "n_shingles", "position", "component", "parts", "part"), "mixed-lists")
+    # Every pair of parts is a key: the first part's members meet the second's there.
+    one = entries.select("*", F.col("part").alias("low"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("high")).alias("a")
+    other = entries.select("*", F.explode(F.sequence(F.lit(0), "part")).alias("low"), F.col("part").alias("high")).alias("b")
+    pairs = one.join(
+        other,
         (F.col("a.gram") == F.col("b.gram"))
-        & (F.col("a.set_key") < F.col("b.set_key"))
+        & (F.col("a.low") == F.col("b.low"))
+        & (F.col("a.high") == F.col("b.high"))
+        & ((F.col("a.low") < F.col("a.high")) | (F.col("a.set_key") < F.col("b.set_key")))
         & (F.col("a.component") != F.col("b.component"))
         & _may_link(*[F.col(c) for c in ("a.n_shingles", "b.n_shingles", "a.position", "b.position")], percent),
-    ).select(F.col("a.set_key").alias("x"), F.col("b.set_key").alias("y"))
+    ).select(F.least("a.set_key", "b.set_key").alias("x"), F.greatest("a.set_key", "b.set_key").alias("y"))
     return _close_enough(pairs, classes, percent).join(tested, ["a", "b"], "left_anti")
 
 

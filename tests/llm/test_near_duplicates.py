@@ -8,7 +8,7 @@ import re
 import pytest
 
 from postscope.llm.components import connected_components
-from postscope.llm.near_duplicates import near_duplicates
+from postscope.llm.near_duplicates import PART, _shared_grams, _shingle_table, near_duplicates
 
 
 def all_pairs(rows, width, percent):
@@ -50,6 +50,21 @@ def test_equals_all_pairs(spark, width, percent):
     assert got == all_pairs(rows, width, percent)
 
 
+def test_common_ngrams_lose_no_link(spark):
+    """All documents share ten words, just too few to link them; only some share one or two more."""
+    rng, rows = random.Random(12), []
+    common = [f"common{i}" for i in range(10)]
+    for i in range(1_200):
+        own = [f"w{rng.randrange(3_000)}" for _ in range(4)]
+        rows.append((i, " ".join([*common, *own])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    lists = _shared_grams(_shingle_table(df, 1, 60))
+    assert lists.agg({"members": "max"}).first()[0] > 4 * PART
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df, width=1, percent=60).collect()}
+    assert got == all_pairs(rows, 1, 60)
+    assert 10 < len({component for _, component in got.values()}) < 1_190
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A B C D E F"), (None, "a b c d e f"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
