@@ -55,7 +55,7 @@ def test_common_ngrams_lose_no_link(spark):
     rng, rows = random.Random(12), []
     common = [f"common{i}" for i in range(10)]
     for i in range(1_200):
-        own = [f"w{rng.randrange(3_000)}" for _ in range(4)]
+        own = [f"w{rng.randrange(20_000)}" for _ in range(4)]
         rows.append((i, " ".join([*common, *own])))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     lists = _shared_grams(_shingle_table(df, 1, 60))
