@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscope.operators import comparison as _comparison
 from postscope.operators import explore
 from postscope.operators import histogram as _hist
 from postscope.operators import leaderboard as _board
@@ -31,6 +32,7 @@ from postscope.plans import training as _training
 from postscope.plans.workspace import checkpoint_root, job_folder, run_folder
 from postscope.sources import corpus as _corpus
 from postscope.sources import csv as _csv
+from postscope.sources import report as _reports
 from postscope.sources.tables import read_table, table_path
 from postscope.sources.versions import new_version
 from postscope.streaming import jobs as _streams
@@ -235,6 +237,31 @@ def compare_models_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return _board.compare_models_ci(_report(spark, data_dir))
 
 
+def evaluation_by_text_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _comparison.evaluation_by_text_kind(_predictions(spark, data_dir), _posts(spark, data_dir))
+
+
+def leakage_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return _comparison.leakage_evaluation(_predictions(spark, data_dir), _posts(spark, data_dir))
+
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _comparison.paired_model_test(_predictions(spark, data_dir))
+
+
+def ensemble_predictions(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Combine all models' scores, and append the ensemble's row to the evaluation
+    report at ``report`` (default: a new one in the run's folder)."""
+    work = run_folder(spark, "ensemble_predictions")
+    path = os.path.join(work, "predictions")
+    _comparison.ensemble_predictions(_predictions(spark, data_dir)).write.parquet(path)
+    found = spark.read.parquet(path)
+    rows = _metrics.report_rows(found.withColumn("model_name", F.lit("ensemble")))
+    _reports.append_report(rows, report or os.path.join(work, "evaluation_report"))
+    return found
+
+
 def training_log_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logs.training_log_curve(_events(spark, data_dir))
 
