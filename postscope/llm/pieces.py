@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -33,6 +34,9 @@ ANSWERS, RECENT = 1 << 19, 1 << 20
 PARTS = 200_000
 #: Bytes of text encoded, and ids decoded, at a time.
 BYTES, IDS = 1 << 20, 1 << 18
+#: Longer texts are encoded in sections of about as many characters, cut at the first
+#: place that allows it.  Such places are sought among so many characters at a time.
+SECTION, LOOK = 1 << 13, 1 << 10
 
 
 class Pieces:
@@ -57,6 +61,8 @@ class Pieces:
             self.codes[row, : len(t)] = [ord(c) for c in t]
         self.known = np.zeros(sys.maxunicode + 1, bool)
         self.known[self.codes[self.lengths == 1, 0]] = True
+        pairs = (self.codes[:, :-1] << 21 | self.codes[:, 1:])[self.codes[:, 1:] >= 0]
+        self.inner = np.unique(pairs)  # characters that stand side by side inside a piece
         crossing = any(SPACE in t.lstrip(SPACE) for t in plain)
         self.part = re.compile(r"(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self._forget()
@@ -74,9 +80,50 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, end to end, and where each text's ids start and end."""
-        parts, counts = [], np.zeros(len(texts) + 1, np.int64)
-        for i, text in enumerate(self.normalize(texts) if texts else []):
-            parts += self.part.findall(text)
+        found, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
+        numbers: list[int] = []
+        sections: list[str] = []
+        waiting = 0
+
+        def finish() -> None:
+            ids, counts = self._encode_sections(sections)
+            found.append(ids)
+            np.add.at(sizes, np.array(numbers, np.int64) + 1, counts)
+            numbers.clear()
+            sections.clear()
+
+        for number, text in enumerate(self.normalize(texts) if texts else []):
+            for section in self._sections(text):
+                numbers.append(number)
+                sections.append(section)
+                waiting += len(section)
+                if waiting >= BYTES:
+                    finish()
+                    waiting = 0
+        finish()
+        return np.concatenate(found), np.cumsum(sizes)
+
+    def _sections(self, text: str) -> Iterator[str]:
+        """Cut a long text between characters that never stand side by side inside a piece.
+        No piece, and no merge that leads to one, reaches across such a place."""
+        start = at = 0
+        while len(text) - start > SECTION:
+            at = max(at, start + SECTION)
+            near = np.frombuffer(text[at - 1 : at + LOOK].encode("utf-32-le"), np.uint32).astype(np.int64)
+            pairs = near[:-1] << 21 | near[1:]
+            free = np.flatnonzero(self.inner[np.searchsorted(self.inner[:-1], pairs)] != pairs)
+            if len(free):
+                yield text[start : at + int(free[0])]
+                start = at + int(free[0])
+            elif (at := at + LOOK) >= len(text):
+                break
+        yield text[start:]
+
+    def _encode_sections(self, sections: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all sections, end to end, and how many each has."""
+        parts, counts = [], np.zeros(len(sections) + 1, np.int64)
+        for i, section in enumerate(sections):
+            parts += self.part.findall(section)
             counts[i + 1] = len(parts)
         if len(self.parts) > PARTS:
             self._forget()
@@ -87,7 +134,7 @@ class Pieces:
         self.part_ids = np.concatenate([self.part_ids, ids])
         sizes = np.diff(self.part_ends)[numbers]
         result = self.part_ids[_runs(self.part_ends[:-1][numbers], sizes)]
-        return result, np.concatenate([[0], np.cumsum(sizes)])[counts]
+        return result, np.diff(np.concatenate([[0], np.cumsum(sizes)])[counts])
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -209,9 +256,10 @@ class Pieces:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The texts of lists of ids, less the blank that encoding puts first."""
-        sizes = np.diff(self.raw_ends)[ids]
-        raw = self.raw[_runs(self.raw_ends[:-1][ids], sizes)]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        starts, lengths = self.raw_ends[:-1], np.diff(self.raw_ends)
+        some = [ids[i : i + IDS] for i in range(0, len(ids), IDS)]
+        raw = np.concatenate([np.zeros(0, np.uint8), *[self.raw[_runs(starts[x], lengths[x])] for x in some]])
+        ends = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds]
         return pa.array([bytes(raw[a + (a < b and raw[a] == 32) : b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
 

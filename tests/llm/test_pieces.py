@@ -31,6 +31,15 @@ def test_equals_the_library(model):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want
 
 
+def test_long_texts_equal_the_library(model):
+    rng = random.Random(5)
+    alphabets = ["日本語中文字学生先", "abcdef0123456789", "ab  é\n", "a", " ", "щжю"]
+    texts = ["".join(rng.choice(x) for _ in range(40_000)) for x in alphabets] + ["end"]
+    ids, bounds = Pieces(model).encode(texts)
+    want = sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want
+
+
 def test_round_trip_of_a_column(spark, model):
     texts = [t for t in ODD if "▁" not in t] + [None]
     df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("pieces", encode_pieces(F.col("text"), model, spark))
