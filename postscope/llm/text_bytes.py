@@ -16,7 +16,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_WORDS_AT_ONCE = 1 << 16
+#: Bytes hashed at a time.
+_SPAN = 1 << 19
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,14 +66,24 @@ def _byte_codes() -> np.ndarray:
 _CODES = _byte_codes()
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, _BASE, np.uint64)
-    down = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse."""
+    up = np.full(_SPAN, _BASE, np.uint64)
+    down = np.full(_SPAN, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def _long_hash(word: np.ndarray) -> int:
+    """The hash of a word longer than the table of powers, part by part."""
+    up, total = _powers()[0], 0
+    for i in range(0, len(word), _SPAN):
+        part = word[i : i + _SPAN]
+        total += int((_CODES[part] * up[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, i, 1 << 64)
+    return total % (1 << 64)
+
+
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, A-Z lower-cased, and where each text's
     words start and end.  Words are runs of bytes other than white space."""
@@ -82,15 +93,19 @@ def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     heads = bounds[:-1][bounds[:-1] < bounds[1:]]
     first[heads] = in_word[heads]
     starts = np.flatnonzero(first)
+    stops = np.append(starts[1:], len(raw))[: len(starts)]
     hashes = np.empty(len(starts), np.uint64)
-    for i in range(0, len(starts), _WORDS_AT_ONCE):
-        j = min(i + _WORDS_AT_ONCE, len(starts))
-        low, high = starts[i], starts[j] if j < len(starts) else len(raw)
-        up, down = _powers(max(1 << 19, 1 << int(high - low).bit_length()))
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_CODES[raw[low:high]] * up[: high - low], out=sums[1:])
-        at = np.append(starts[i:j], high) - low
-        hashes[i:j] = np.diff(sums[at]) * down[at[:-1]]
+    (up, down), i = _powers(), 0
+    while i < len(starts):
+        low = starts[i]
+        j = int(np.searchsorted(stops, low + _SPAN, "right"))
+        if j == i:
+            hashes[i], i = _long_hash(raw[low : stops[i]]), i + 1
+            continue
+        sums = np.zeros(stops[j - 1] - low + 1, np.uint64)
+        np.cumsum(_CODES[raw[low : stops[j - 1]]] * up[: len(sums) - 1], out=sums[1:])
+        hashes[i:j] = (sums[stops[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
+        i = j
     return mix(hashes), np.searchsorted(starts, bounds)
 
 

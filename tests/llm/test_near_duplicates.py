@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from postscope.llm.components import connected_components
 from postscope.llm.near_duplicates import PART, _shared_grams, _shingle_table, near_duplicates
+from postscope.llm.text_bytes import text_bytes, word_hashes
 
 
 def all_pairs(rows, width, percent):
@@ -77,3 +79,13 @@ def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 99), (None, 3), (100, 99)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(2, 61)} | {100: 99}
+
+
+def test_a_very_long_word_hashes_like_any_other():
+    """Words longer than the table of powers, next to short ones."""
+    long = "aBcdefg" * 100_000
+    texts = pa.array([f"x {long} y", long.lower(), long[:-1] + "h", "y x"])
+    words, ends = word_hashes(*text_bytes(texts))
+    assert ends.tolist() == [0, 3, 4, 5, 7]
+    x, first, y, same, other, y_again, x_again = words.tolist()
+    assert (first, x, y) == (same, x_again, y_again) and len({x, y, first, other}) == 4
