@@ -60,7 +60,7 @@ class BallTree:
             products = self.rows.vectors[node] @ vector
             if len(node := node[products >= bound]):
                 more, values = self.rows.expand(node, products[products >= bound])
-                top, scores = best(np.concatenate([top, more]), np.concatenate([scores, values]), own, k)
+                top, scores = best(np.concatenate([top, more]), np.concatenate([scores, values]), own, k, self.rows.repeats)
                 if len(top) == k:
                     bound = max(bound, scores[-1])
         return top, scores
@@ -73,13 +73,14 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 5, *, scale:
     integers (below 2^53).  ``vectors`` has ``vec_id`` and ``embedding``; rows with
     ``is_query`` are searched against all others.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id.  Vectors that are null, empty, or
-    hold null or non-finite components take no part.
+    hold null or non-finite components take no part, nor do rows without an id.  Rows that share
+    an id are one item with several vectors, which scores as its best pair does.
 
     A query first searches the block it lies in.  Its k-th score there goes
     with it to all other blocks, which skip every ball that can't reach it.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asked"))
-    rows = rows.filter(is_finite(F.col("vector"))).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
+    rows = rows.filter(F.col("vec_id").isNotNull() & is_finite(F.col("vector"))).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     blocks = block_count(rows, rows_per_block)
     queries = rows.filter("asked").withColumn("home", block_of("vec_id", blocks))
 
@@ -88,7 +89,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 5, *, scale:
 
     found = keep(search(queries.select("vec_id", "vector", F.col("home").alias("block"), F.lit(float("-inf")).alias("bound"))), "home-products")
     if blocks > 1:
-        reached = found.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).filter(F.col("n") >= k)
+        reached = found.groupBy("query_id").agg(F.min("score").alias("least"), F.count_distinct("vec_id").alias("n")).filter(F.col("n") >= k)
         bound = F.coalesce("least", F.lit(float("-inf"))).alias("bound")
         away = queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         found = found.union(search(away.filter("block != home").select("vec_id", "vector", "block", bound)))

@@ -25,7 +25,6 @@ class Forest:
         self.leaves: list[np.ndarray] = []
         self.roots = [self._grow(np.arange(len(self.rows.vectors)), leaf) for _ in range(trees)]
         self.directions = np.array(self.normals).reshape(-1, vectors.shape[1])
-        self.squares = (self.rows.vectors**2).sum(axis=1)
 
     def _grow(self, members: np.ndarray, leaf: int) -> int:
         if len(members) <= leaf:
@@ -47,7 +46,7 @@ class Forest:
         for own, vector, margin in zip(ids, vectors, margins.tolist(), strict=True):
             rows = self._candidates(margin)
             apart = np.sqrt(((self.rows.vectors[rows] - vector) ** 2).sum(axis=1))
-            yield best(*self.rows.expand(rows, -apart), own, k)
+            yield best(*self.rows.expand(rows, -apart), own, k, self.rows.repeats)
 
     def _candidates(self, margin: list[float]) -> np.ndarray:
         """Leaves of all trees, nearest to the query's side first, from one queue."""
@@ -73,13 +72,14 @@ def nearest_vectors(
     ``vectors`` has ``vec_id`` and ``embedding``; the rows with ``is_query`` are searched
     against all others.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
     the exact distance; ties go to the smaller id.  Vectors that are null,
-    empty, zero, or hold null or non-finite components take no part.
+    empty, zero, or hold null or non-finite components take no part, nor do rows without an
+    id.  Rows that share an id are one item with several vectors, as near as its nearest pair.
 
     Every block of about ``rows_per_block`` rows has a forest of its own.  A query reads
     leaves there until it has seen ``inspect`` entries, counted once per tree.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asked"))
-    rows = rows.filter(is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
+    rows = rows.filter(F.col("vec_id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     blocks = block_count(rows, rows_per_block)
     queries = rows.filter("asked").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("bound", F.lit(float("-inf")))
     found = search_blocks(rows, queries, blocks, lambda ids, x: Forest(ids, x, k, trees, leaf, inspect), k)

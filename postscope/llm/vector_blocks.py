@@ -88,8 +88,10 @@ def search_blocks(
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows of each query by score, ties to the smaller id."""
+    """The ``k`` best ids of each query by score, ties to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    same_pair = Window.partitionBy("query_id", "vec_id").orderBy(F.desc("score"))
+    found = found.repartition("query_id").withColumn("copy", F.row_number().over(same_pair)).filter("copy = 1").drop("copy")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
@@ -104,10 +106,13 @@ class Distinct:
         first = np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
         self.vectors = rows[first]
         group = np.cumsum(first) - 1
-        by_id = np.lexsort((ids[order], group))
-        starts = np.flatnonzero(first)
-        keep = np.arange(len(order)) - starts[group] <= k
-        self.ids = ids[order][by_id][keep]
+        self.repeats = len(np.unique(ids)) < len(ids)
+        ids, group = ids[order][by_id := np.lexsort((ids[order], group))], group[by_id]
+        if self.repeats:
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (group[1:] != group[:-1])])
+            ids, group = ids[new], group[new]
+        keep = np.arange(len(ids)) - np.searchsorted(group, group) <= k
+        self.ids = ids[keep]
         self.ends = np.concatenate([[0], np.cumsum(np.bincount(group[keep]))])
 
     def expand(self, rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +122,12 @@ class Distinct:
         return self.ids[np.repeat(self.ends[rows] - before, sizes) + np.arange(sizes.sum())], np.repeat(scores, sizes)
 
 
-def best(ids: np.ndarray, scores: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores, ties to the smaller id, without the query itself."""
+def best(ids: np.ndarray, scores: np.ndarray, own: int, k: int, repeats: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores, ties to the smaller id, without the query itself.
+    With ``repeats``, an id may come more than once; its highest score counts."""
     other = ids != own
     ids, scores = ids[other], scores[other]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+    order = np.lexsort((ids, -scores))
+    if repeats:
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+    return ids[order[:k]], scores[order[:k]]
