@@ -141,6 +141,33 @@ def test_encoder_matches_the_tokenizer_called_directly(spark, data_root):
         assert sum(got.attention_mask) == len(ids)
 
 
+def _encoding_memory(vocabulary: str) -> float:
+    """MB that a process needs on top to encode one batch of long texts."""
+    import resource
+
+    import pyarrow as pa
+
+    from postscope.operators.encoding import batch_encoder
+
+    text = " ".join(f"word{i}" for i in range(1_000))
+    few, many = (pa.record_batch({"row_id": range(n), "text": [text] * n}) for n in (10, 4_000))
+    encode = batch_encoder(vocabulary, 256)
+    next(encode([few]))
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert len(next(encode([many]))) == 4_000
+    return (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) / 1024
+
+
+def test_encoding_keeps_only_the_ids_of_a_batch():
+    from concurrent.futures import ProcessPoolExecutor
+    from multiprocessing import get_context
+
+    from postscope.operators.encoding import default_vocabulary
+
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        assert pool.submit(_encoding_memory, default_vocabulary()).result() < 200
+
+
 def test_augmented_run_reports_use_of_generated_texts(spark, data_root):
     root = spark.sparkContext.getCheckpointDir()
     jobs.train_augmented_classifier(spark, os.path.join(data_root, "sf0.001"))
