@@ -11,7 +11,7 @@ from postscope.operators.prepare import METADATA_COLUMNS, clean_and_write, requi
 from postscope.operators.sampling import split_class_rows
 from postscope.plans.workspace import run_folder
 from postscope.sources.corpus import write_by_language_polarity
-from postscope.sources.csv import ingest_raw_csv, read_raw_csv
+from postscope.sources.csv import has_large_files, ingest_raw_csv, read_raw_csv
 from postscope.sources.versions import current_version, new_version
 
 MODES = ("train", "eval", "split")
@@ -19,16 +19,19 @@ _TYPES = {"row_id": "bigint", "label": "int"}
 
 
 def land_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export once and keep it as Parquet.  Fails before
-    writing if the file or a needed column is missing.  Exports without
-    ``row_id`` get one that numbers their rows in order."""
+    """Read a headed CSV export once and keep it as Parquet: its rows, or for large
+    files the records that their parts were cut into.  Fails before writing if the
+    file or a needed column is missing.  Exports without ``row_id`` get one that
+    numbers their rows in order."""
     header = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
     require_columns(header, [*METADATA_COLUMNS, "language", "text", "label"])
     schema = ", ".join(f"`{c}` {_TYPES.get(c, 'string')}" for c in header.columns)
     landed = os.path.join(run_folder(spark, "land_csv"), "rows")
     if "row_id" not in header.columns:
         return ingest_raw_csv(spark, path, schema, landed)
-    read_raw_csv(spark, path, schema).write.parquet(landed)
+    if has_large_files(spark, path):
+        return read_raw_csv(spark, path, schema, in_parts=True)
+    read_raw_csv(spark, path, schema, in_parts=False).write.parquet(landed)
     return spark.read.parquet(landed)
 
 

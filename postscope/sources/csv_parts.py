@@ -87,18 +87,17 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
         quotes.alias("quotes"),
     )
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lines.groupBy("file", "part").agg(F.sum("quotes").alias("total"))
     inside = F.coalesce(F.sum("total").over(before), F.lit(0)) % 2 == 1
-    known = lines.join(parts.select("file", "part", inside.alias("inside")), ["file", "part"])
-    # Whichever way Spark joins them, all lines of a part end up in one task.
-    pieces = known.sortWithinPartitions("file", "part", "at").mapInArrow(_cut, _PIECES)
+    # One row a part is sent to the lines.  So these stay in the task that reads them, in their order.
+    known = lines.join(F.broadcast(parts.select("file", "part", inside.alias("inside"))), ["file", "part"])
+    pieces = known.mapInArrow(_cut, _PIECES)
     folder = run_folder(spark, "csv_records")
-    pieces.write.parquet(folder)
+    pieces.write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.schema(_PIECES).parquet(folder)
 
     whole = pieces.where("closed and ordinal >= 0").drop("closed")

@@ -178,3 +178,26 @@ def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
         assert [tuple(r) for r in windows.collect()] == [(1, "a\r\nb", None), (2, "plain", 'x "y"'), (3, None, "z")]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def _bytes_below(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+@pytest.mark.parametrize(("mode", "copies"), [("train", 1), ("split", 2)])
+def test_cleaning_a_large_csv_file_keeps_few_copies_of_it(spark, scratch, mode, copies):
+    # Made-up posts for the test, with texts that hardly compress.
+    rng = random.Random(1)
+    rows = [(i, *"abcde", "en", "".join(chr(rng.randrange(0x4E00, 0x9E00)) for _ in range(500)), i % 2) for i in range(2_000)]
+    path = os.path.join(scratch, "csv")
+    csv_source.write_quoted_csv(spark.createDataFrame(rows, csv_source.RAW_POSTS_SCHEMA).coalesce(1), path)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size, before = _bytes_below(path), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    try:
+        start = _bytes_below(kept)
+        found = clean_csv(spark, path, os.path.join(scratch, "out"), mode).collect()
+        assert _bytes_below(kept) - start < (copies + 0.3) * size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.n_chars for r in found} == ({1_000_000} if mode == "train" else {500_000})
